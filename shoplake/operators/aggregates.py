@@ -161,3 +161,65 @@ def quality_counters(extract: DataFrame, countries=None) -> DataFrame:
         F.count_if(keep & money.is_missing(extract, "total_amount")).alias("amounts_filled"),
         F.count_if(keep & valid & (F.col("status") == COMPLETED)).alias("rows_passing"),
     )
+
+
+def run_statistics(extract: DataFrame, countries=None, prefix: str = "raw", entity: str = "orders") -> DataFrame:
+    """Counters, summary and snapshot row counts of an export run in one pass.
+
+    One row per calendar month of the extract (NULL for undated rows) with
+    the partial counters of that month; :func:`combine_run_statistics` merges
+    the rows on the driver.  The result has one row per month, so collecting
+    it is bounded by the calendar, not by the data.
+    """
+    from shoplake.functions.dates import month_start
+    from shoplake.functions.keys import month_key
+
+    keep = country_match(countries)
+    valid = is_valid(extract)
+    passing = keep & valid & (F.col("status") == COMPLETED)
+    cleaned = money.clean(extract, "total_amount")
+    return extract.groupBy(month_key(month_start(F.col("ordered_at")), prefix, entity).alias("partition_key")).agg(
+        F.count(F.lit(1)).alias("rows_extracted"),
+        F.count_if(keep).alias("rows_after_country_filter"),
+        F.count_if(keep & ~valid).alias("invalid_rows"),
+        F.count_if(keep & money.is_missing(extract, "total_amount")).alias("amounts_filled"),
+        F.count_if(passing).alias("rows_passing"),
+        F.sum(F.when(keep, cleaned)).alias("revenue"),
+        F.count_if(keep & valid).alias("valid_rows"),
+        F.collect_set(F.when(keep, F.col("country"))).alias("countries"),
+        F.min(F.when(keep, F.col("ordered_at"))).alias("first_ordered_at"),
+        F.max(F.when(keep, F.col("ordered_at"))).alias("last_ordered_at"),
+    )
+
+
+def combine_run_statistics(rows) -> tuple[dict, dict, list[tuple[str, int]]]:
+    """Merge the per-month rows of :func:`run_statistics` into the run's
+    counters, its summary and its snapshot keys with rows (ascending)."""
+    import decimal
+
+    counters = {k: 0 for k in ("rows_extracted", "rows_after_country_filter", "invalid_rows", "amounts_filled", "rows_passing")}
+    revenue = decimal.Decimal(0)
+    valid = 0
+    countries: set[str] = set()
+    firsts, lasts, keys = [], [], []
+    for r in rows:
+        for k in counters:
+            counters[k] += r[k]
+        revenue += r["revenue"] or 0
+        valid += r["valid_rows"]
+        countries.update(r["countries"])
+        if r["first_ordered_at"] is not None:
+            firsts.append(r["first_ordered_at"])
+            lasts.append(r["last_ordered_at"])
+        if r["partition_key"] is not None and r["rows_passing"]:
+            keys.append((r["partition_key"], r["rows_passing"]))
+    summary = {
+        "total_rows": counters["rows_after_country_filter"],
+        "total_revenue": revenue.quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP),
+        "valid_rows": valid,
+        "invalid_rows": counters["invalid_rows"],
+        "countries": sorted(countries, key=lambda c: c.encode("utf-8")),
+        "first_ordered_at": min(firsts) if firsts else None,
+        "last_ordered_at": max(lasts) if lasts else None,
+    }
+    return counters, summary, sorted(keys)

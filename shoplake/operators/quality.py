@@ -94,12 +94,21 @@ def add_order_size_label(df: DataFrame) -> DataFrame:
     return df.withColumn("order_size_label", size_label(money.present(df, "total_amount")))
 
 
-def enrich_orders(df: DataFrame, processed_at: dt.datetime) -> DataFrame:
+def processed_at_column(processed_at: dt.datetime | Column) -> Column:
+    """A processing instant as a TIMESTAMP column.  A ``datetime`` must be
+    time-zone aware; a Column (such as a stream's batch time) passes as is."""
+    if isinstance(processed_at, Column):
+        return processed_at.cast("timestamp")
+    if processed_at.tzinfo is None:
+        raise ValueError("processed_at must be time-zone aware (a UTC instant)")
+    return F.lit(processed_at.astimezone(dt.timezone.utc)).cast("timestamp")
+
+
+def enrich_orders(df: DataFrame, processed_at: dt.datetime | Column) -> DataFrame:
     """Add ``year``, ``month`` (NULL with the date), ``is_high_value``
     (amount strictly above 500, never NULL) and one ``processed_at`` instant
     for every row.  ``processed_at`` is fixed by the caller once per run."""
-    if processed_at.tzinfo is None:
-        raise ValueError("processed_at must be time-zone aware (a UTC instant)")
+    stamp = processed_at_column(processed_at)
     ts = F.col("ordered_at")
     if dict(df.dtypes)["ordered_at"] == "string":
         df = df.withColumn("ordered_at", as_timestamp_ntz(ts))
@@ -109,7 +118,7 @@ def enrich_orders(df: DataFrame, processed_at: dt.datetime) -> DataFrame:
             "year": F.year("ordered_at"),
             "month": F.month("ordered_at"),
             "is_high_value": F.coalesce(amount > F.lit(HIGH_VALUE_THRESHOLD), F.lit(False)),
-            "processed_at": F.lit(processed_at.astimezone(dt.timezone.utc)).cast("timestamp"),
+            "processed_at": stamp,
         }
     )
 

@@ -70,3 +70,29 @@ def orphan_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order rows naming a customer id missing from the customer table."""
     orphans = find_orphans(read_orders(spark, tables_dir), read_customers(spark, tables_dir))
     return orphans.select("order_id", "customer_id", "ordered_at", "status", "total_amount")
+
+
+# Reference SQL (DuckDB) of the extract jobs, over views named after the tables.
+
+ORDERS_WITH_CUSTOMERS_SQL = """
+SELECT o.order_id, o.customer_id, c.full_name, c.country, o.ordered_at, o.status, o.total_amount
+FROM shop_orders o LEFT JOIN shop_customers c ON o.customer_id = c.customer_id
+"""
+
+RECENT_ORDERS_SQL = f"""
+SELECT * FROM ({ORDERS_WITH_CUSTOMERS_SQL}) j
+WHERE ordered_at >= TIMESTAMP '2026-12-01 00:00:00'
+ORDER BY ordered_at DESC, order_id
+"""
+
+CUSTOMERS_WITH_COMPLETED_ORDERS_SQL = """
+SELECT c.customer_id, c.full_name, c.country, o.order_id, o.ordered_at, o.total_amount
+FROM shop_customers c JOIN shop_orders o ON o.customer_id = c.customer_id
+WHERE o.status = 'completed'
+"""
+
+ORPHAN_ORDERS_SQL = """
+SELECT order_id, customer_id, ordered_at, status, total_amount FROM shop_orders o
+WHERE customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM shop_customers c WHERE c.customer_id = o.customer_id)
+"""
