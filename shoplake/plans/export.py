@@ -323,3 +323,29 @@ WHERE o.ordered_at >= TIMESTAMP '2026-12-01 00:00:00'
   AND o.customer_id IS NOT NULL AND c.full_name IS NOT NULL AND c.full_name <> ''
   AND o.status = 'completed' AND o.total_amount IS NOT NULL AND o.total_amount >= 0
 """
+
+
+def monthly_snapshot_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All prepared orders (all history) split by calendar month into a fresh
+    lake; returns the manifest of what the lake now holds.  Undated rows are
+    dropped and counted."""
+    from shoplake.plans.chain import prepare_orders as prepared_rows
+    from shoplake.sinks.parquet import write_monthly_snapshots
+
+    lake = new_run_dir(spark, "monthly_snapshot_sink")
+    rows = prepared_rows(spark, tables_dir)
+    result = write_monthly_snapshots(rows, lake, presets.ENTITY, "ordered_at", presets.PREFIX)
+    log.info("monthly snapshots: %d keys, %d undated rows dropped", len(result.keys), result.dropped_undated)
+    return lake_manifest(spark, lake)
+
+
+MONTHLY_SNAPSHOT_SINK_SQL = """
+SELECT 'raw/orders/year=' || lpad(CAST(year(o.ordered_at) AS VARCHAR), 4, '0')
+       || '/month=' || lpad(CAST(month(o.ordered_at) AS VARCHAR), 2, '0') || '/day=01/data.parquet' AS partition_key,
+       count(*) AS rows
+FROM shop_orders o LEFT JOIN shop_customers c ON o.customer_id = c.customer_id
+WHERE o.ordered_at IS NOT NULL
+  AND o.customer_id IS NOT NULL AND c.full_name IS NOT NULL AND c.full_name <> ''
+  AND o.status = 'completed' AND o.total_amount IS NOT NULL AND o.total_amount >= 0
+GROUP BY 1 ORDER BY 1
+"""
