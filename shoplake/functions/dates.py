@@ -59,3 +59,19 @@ def month_from_index(index: Column) -> Column:
 def as_timestamp_ntz(ts: Column) -> Column:
     """Order times given as ISO text are parsed; malformed text raises."""
     return ts.cast("timestamp_ntz")
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """``end - start`` of two ``TIMESTAMP_NTZ`` values in seconds (DECIMAL,
+    microsecond precision), independent of the session time zone.
+
+    ``timestamp_diff`` resolves zone-less times through the session zone, so
+    a wall-clock time inside a daylight-saving gap moves by an hour; the
+    interval of a plain subtraction does not.
+    """
+    return (end - start).cast("decimal(38,6)")
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """``end - start`` in whole microseconds (BIGINT), zone independent."""
+    return (seconds_between(start, end) * F.lit(1_000_000)).cast("long")

@@ -118,7 +118,7 @@ SELECT count(*) AS total_rows,
        count(*) FILTER (WHERE NOT coalesce(customer_id IS NOT NULL AND full_name IS NOT NULL AND full_name <> ''
              AND status IN ('completed', 'pending', 'cancelled', 'refunded')
              AND total_amount IS NOT NULL AND total_amount >= 0, false)) AS invalid_rows,
-       list_sort(list_distinct(list(country) FILTER (WHERE country IS NOT NULL))) AS countries,
+       coalesce(list_sort(list_distinct(list(country) FILTER (WHERE country IS NOT NULL))), []) AS countries,
        min(ordered_at) AS first_ordered_at, max(ordered_at) AS last_ordered_at
 FROM ({_EXTRACT_SQL}) e
 """

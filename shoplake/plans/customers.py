@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.dates import month_index, month_start, month_text
+from shoplake.functions.dates import micros_between, month_index, month_text
 from shoplake.operators import aggregates
 from shoplake.operators.filters import completed_filter
 from shoplake.operators.ranking import better_than
@@ -100,7 +100,7 @@ def inter_order_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     spans = buyer_orders(spark, tables_dir).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.min("ordered_at").alias("lo"), F.max("ordered_at").alias("hi")
     )
-    micros = F.timestamp_diff("MICROSECOND", F.col("lo"), F.col("hi"))
+    micros = micros_between(F.col("lo"), F.col("hi"))
     return spans.filter(F.col("orders") >= 2).select(
         "customer_id", "orders", (micros / F.lit(MICROS_PER_DAY) / (F.col("orders") - 1)).alias("avg_gap_days")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import text
-from shoplake.functions.dates import ntz_literal, month_text
+from shoplake.functions.dates import micros_between, month_text, ntz_literal
 from shoplake.operators.joins import orders_with_customers
 from shoplake.operators.quality import prepare_orders, validate_orders
 from shoplake.operators.versions import conflicting_versions, duplicate_rows
@@ -48,7 +48,7 @@ def conflicting_order_versions(spark: SparkSession, tables_dir: str) -> DataFram
 def late_loaded_orders(spark: SparkSession, tables_dir: str, delay_days: int = 7) -> DataFrame:
     """Per order month, rows written more than ``delay_days`` after the order."""
     orders = read_orders(spark, tables_dir).filter(F.col("ordered_at").isNotNull())
-    delay = F.timestamp_diff("MICROSECOND", F.col("ordered_at"), F.col("updated_at"))
+    delay = micros_between(F.col("ordered_at"), F.col("updated_at"))
     return orders.groupBy(month_text(F.col("ordered_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(delay > F.lit(delay_days * MICROS_PER_DAY)).alias("late_rows"),
@@ -158,7 +158,7 @@ WITH d AS (SELECT DISTINCT * FROM shop_orders),
 l AS (SELECT order_id, status AS latest_status FROM d
       QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST) = 1)
 SELECT order_id, count(*) AS versions,
-       list_sort(list_distinct(list(status) FILTER (WHERE status IS NOT NULL))) AS statuses,
+       coalesce(list_sort(list_distinct(list(status) FILTER (WHERE status IS NOT NULL))), []) AS statuses,
        any_value(l.latest_status) AS latest_status
 FROM d JOIN l USING (order_id) GROUP BY order_id HAVING count(*) >= 2
 """
