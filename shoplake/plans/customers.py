@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.dates import micros_between, month_index, month_text
 from shoplake.operators import aggregates
 from shoplake.operators.filters import completed_filter
-from shoplake.operators.ranking import better_than
+from shoplake.operators.ranking import better_than, rank_key, rank_plan
 from shoplake.plans import presets
 from shoplake.sources.tables import read_customers, read_orders
 
@@ -133,8 +133,9 @@ def customer_value_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
     1 + floor(10 * G / N), G the customers with a strictly larger total."""
     values = aggregates.customer_value(read_orders(spark, tables_dir), read_customers(spark, tables_dir))
     values = values.filter(F.col("total_value").isNotNull()).select("customer_id", "total_value")
-    n = values.count()
-    ranked = better_than(values, "total_value", "_g", descending=True)
+    cuts, extra = rank_plan(values, {"total_value": rank_key("total_value")}, {"n": F.count(F.lit(1))})
+    n = extra["n"]
+    ranked = better_than(values, "total_value", "_g", descending=True, cuts=cuts["total_value"])
     return ranked.select(
         "customer_id", "total_value", (F.floor(F.col("_g") * 10 / F.lit(max(n, 1))) + 1).cast("int").alias("value_decile")
     )
@@ -158,10 +159,16 @@ def rfm_scores(spark: SparkSession, tables_dir: str, as_of: dt.date = presets.AS
     """Recency, frequency and monetary scores 1-5 per buyer: 5 - floor(5B/N),
     B the buyers strictly better on that measure; equal values, equal scores."""
     table = rfm_table(spark, tables_dir, as_of)
-    n = max(table.count(), 1)
-    scored = better_than(table, "recency_days", "_br", descending=False)
-    scored = better_than(scored, "frequency", "_bf", descending=True)
-    scored = better_than(scored, "monetary", "_bm", descending=True)
+    keys = {
+        "recency_days": rank_key("recency_days", descending=False),
+        "frequency": rank_key("frequency"),
+        "monetary": rank_key("monetary"),
+    }
+    cuts, extra = rank_plan(table, keys, {"n": F.count(F.lit(1))})
+    n = max(extra["n"], 1)
+    scored = better_than(table, "recency_days", "_br", descending=False, cuts=cuts["recency_days"])
+    scored = better_than(scored, "frequency", "_bf", descending=True, cuts=cuts["frequency"])
+    scored = better_than(scored, "monetary", "_bm", descending=True, cuts=cuts["monetary"])
 
     def score(b):
         return (F.lit(5) - F.floor(F.col(b) * 5 / F.lit(n))).cast("int")

@@ -10,7 +10,7 @@ from shoplake.functions import money
 from shoplake.functions.dates import month_start, month_text
 from shoplake.operators import aggregates, timeseries
 from shoplake.operators.filters import completed_filter
-from shoplake.operators.ranking import better_counts
+from shoplake.operators.ranking import better_counts, rank_key, rank_plan
 from shoplake.sources.tables import read_customers, read_orders
 
 MONEY = "decimal(22,2)"
@@ -169,9 +169,9 @@ def revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     orders = _completed(spark, tables_dir).filter(F.col("customer_id").isNotNull() & F.col("total_amount").isNotNull())
     totals = orders.groupBy("customer_id").agg(F.sum("total_amount").alias("total"))
-    blocks = better_counts(totals, "total", descending=True, sums=("total",))
-    n_t = blocks.agg(F.sum("here").alias("n"), F.sum("total_here").alias("t")).first()
-    n, t = n_t["n"] or 0, n_t["t"]
+    cuts, extra = rank_plan(totals, {"total": rank_key("total")}, {"n": F.count(F.lit(1)), "t": F.sum("total")})
+    n, t = extra["n"] or 0, extra["t"]
+    blocks = better_counts(totals, "total", descending=True, sums=("total",), cuts=cuts["total"])
     if n == 0:
         return spark.createDataFrame([], "decile INT, customers BIGINT, revenue_share DOUBLE")
     # Decile d cuts at k = ceil(d*n/10); the block with better < k <= better + here holds it.
