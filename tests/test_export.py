@@ -15,6 +15,7 @@ from shoplake.schema import EXPORT_RUNS_SCHEMA
 from tests.rows import d, write_tables
 
 UTC = dt.timezone.utc
+# Names, ids and amounts below are made up for the tests.
 T0 = dt.datetime(2026, 1, 1)
 
 
