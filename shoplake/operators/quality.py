@@ -135,7 +135,7 @@ def valid_completed_filter(df: DataFrame) -> DataFrame:
 
 def tag_orders(df: DataFrame, processed_at: dt.datetime, countries=None) -> DataFrame:
     """The chain in the export job's order, before the final filter:
-    contract check, optional country filter, validate, clean, label, enrich."""
+    required-column check, optional country filter, validate, clean, label, enrich."""
     df = require_columns(df)
     df = country_filter(df, countries)
     return enrich_orders(add_order_size_label(clean_amounts(validate_orders(df))), processed_at)

@@ -31,7 +31,7 @@ def _joined(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def require_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All joined orders after the column contract check (extra columns kept)."""
+    """All joined orders after the required-column check (extra columns kept)."""
     joined = read_orders(spark, tables_dir).join(
         read_customers(spark, tables_dir).select("customer_id", "full_name", "country"), "customer_id", "left"
     )
