@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.functions.dates import lookback_cutoff, ntz_literal
+from shoplake.functions.dates import lookback_cutoff, month_start, ntz_literal
+from shoplake.functions.keys import month_key
 from shoplake.operators import aggregates
 from shoplake.operators.filters import lookback_filter
 from shoplake.operators.joins import orders_with_customers
@@ -227,14 +228,85 @@ RUN_SERIES_SCHEMA = T.StructType(
 )
 
 
-def replay_runs(spark: SparkSession, tables_dir: str, lakes_root: str) -> list[tuple[int, str, str]]:
+RUN_ARGS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("cutoff_day", T.DateType()),
+        T.StructField("run_countries", T.ArrayType(T.StringType())),
+    ]
+)
+
+
+def series_statistics(spark: SparkSession, source: DataFrame, runs: list) -> dict[int, list]:
+    """Per-month statistics rows of every run, from one aggregate job.
+
+    The source rows are first reduced per calendar day and country (a table
+    bounded by the calendar and the country values), then paired with the
+    run arguments whose cutoff day they reach: a broadcast of the run table,
+    which holds job arguments and has a fixed, small size.  Cutoffs fall on
+    midnights, so day granularity is exact.  The result has one row per run
+    and month; :func:`aggregates.combine_run_statistics` merges a run's rows.
+    """
+    from shoplake.functions.dates import month_start as month_of
+    from shoplake.functions.keys import month_key
+    from shoplake.functions import money
+    from shoplake.operators.quality import is_valid
+
+    args = spark.createDataFrame(
+        [(r["run_id"], lookback_cutoff(r["as_of"], r["days_back"]).date(), r["countries"]) for r in runs],
+        RUN_ARGS_SCHEMA,
+    )
+    valid = is_valid(source)
+    daily = source.groupBy(F.to_date("ordered_at").alias("day"), "country").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(~valid).alias("invalid"),
+        F.count_if(money.is_missing(source, "total_amount")).alias("filled"),
+        F.count_if(valid & (F.col("status") == "completed")).alias("passing"),
+        F.count_if(valid).alias("valid"),
+        F.sum(money.clean(source, "total_amount")).alias("revenue"),
+        F.min("ordered_at").alias("first"),
+        F.max("ordered_at").alias("last"),
+    )
+    paired = daily.join(F.broadcast(args), F.col("day") >= F.col("cutoff_day"))
+    listed = F.filter(F.coalesce(F.col("run_countries"), F.array()), lambda c: c.isNotNull())
+    no_filter = F.col("run_countries").isNull() | (F.size("run_countries") == 0)
+    keep = no_filter | F.coalesce(F.array_contains(listed, F.col("country")), F.lit(False))
+    stats = paired.groupBy("run_id", month_key(month_of(F.col("day"))).alias("partition_key")).agg(
+        F.sum("n").alias("rows_extracted"),
+        F.sum(F.when(keep, F.col("n")).otherwise(0)).alias("rows_after_country_filter"),
+        F.sum(F.when(keep, F.col("invalid")).otherwise(0)).alias("invalid_rows"),
+        F.sum(F.when(keep, F.col("filled")).otherwise(0)).alias("amounts_filled"),
+        F.sum(F.when(keep, F.col("passing")).otherwise(0)).alias("rows_passing"),
+        F.sum(F.when(keep, F.col("revenue"))).alias("revenue"),
+        F.sum(F.when(keep, F.col("valid")).otherwise(0)).alias("valid_rows"),
+        F.collect_set(F.when(keep, F.col("country"))).alias("countries"),
+        F.min(F.when(keep, F.col("first"))).alias("first_ordered_at"),
+        F.max(F.when(keep, F.col("last"))).alias("last_ordered_at"),
+    )
+    by_run: dict[int, list] = {r["run_id"]: [] for r in runs}
+    for row in stats.collect():
+        by_run[row["run_id"]].append(row)
+    return by_run
+
+
+def replay_runs(
+    spark: SparkSession, tables_dir: str, lakes_root: str, skip_superseded: bool = True
+) -> list[tuple[int, str, str]]:
     """Apply every scheduled run of ``export_runs`` in ``run_id`` order, each
     against the lake of its environment under ``lakes_root``.
 
     The run table holds job arguments (a fixed, small table), so it is read
-    to the driver; each run is a distributed job.  Orders and customers are
-    joined once for the earliest cutoff of all runs and kept persisted for the
-    series.  Returns ``(run_id, env, outcome)`` per run.
+    to the driver.  Orders and customers are joined once for the earliest
+    cutoff of all runs and kept persisted for the series.  The counters,
+    summaries and month counts of all runs come from one batched job
+    (:func:`series_statistics`); then each run that has rows to write
+    replaces its months, in order.
+
+    With ``skip_superseded`` a run does not write the months that a later
+    run of the same environment replaces anyway.  Nothing reads a lake
+    between the runs of a replay, so the final lakes are the same, and a
+    series of daily runs with overlapping lookbacks writes each month about
+    once instead of once per run.  Returns ``(run_id, env, outcome)``.
     """
     runs = read_export_runs(spark, tables_dir).orderBy("run_id").collect()
     valid = [r for r in runs if r["days_back"] > 0]
@@ -245,35 +317,48 @@ def replay_runs(spark: SparkSession, tables_dir: str, lakes_root: str) -> list[t
     joined = orders_with_customers(read_orders(spark, tables_dir), read_customers(spark, tables_dir))
     source = joined.filter(F.col("ordered_at") >= ntz_literal(earliest)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        stats = series_statistics(spark, source, valid)
+        plans = {}
+        last_writer: dict[tuple[str, str], int] = {}
+        for r in valid:
+            if not r["dry_run"]:
+                plans[r["run_id"]] = aggregates.combine_run_statistics(stats[r["run_id"]])
+                for key, _ in plans[r["run_id"]][2]:
+                    last_writer[(r["env"], key)] = r["run_id"]
         for r in runs:
-            env_lake = f"{lakes_root}/{r['env']}"
             if r["days_back"] <= 0:
                 outcomes.append((r["run_id"], r["env"], "rejected"))
                 log.error("run %s: days_back %s refused", r["run_id"], r["days_back"])
                 continue
-            res = run_export(
-                source,
-                env_lake,
-                r["as_of"],
-                r["days_back"],
-                r["processed_at"].astimezone(dt.timezone.utc),
-                countries=r["countries"],
-                dry_run=r["dry_run"],
-                persist=False,
-            )
-            outcomes.append((r["run_id"], r["env"], "written" if res.written else "nothing written"))
+            counters, summary, keys = plans.get(r["run_id"]) or aggregates.combine_run_statistics(stats[r["run_id"]])
+            log.info("run %s summary: %s", r["run_id"], summary)
+            if r["dry_run"] or not keys:
+                outcomes.append((r["run_id"], r["env"], "dry run" if r["dry_run"] else "nothing written"))
+                continue
+            months = [k for k, _ in keys]
+            if skip_superseded:
+                months = [k for k in months if last_writer[(r["env"], k)] == r["run_id"]]
+                if not months:
+                    outcomes.append((r["run_id"], r["env"], "superseded"))
+                    continue
+            extract = lookback_filter(source, r["as_of"], r["days_back"])
+            prepared = prepare_orders(extract, r["processed_at"].astimezone(dt.timezone.utc), r["countries"])
+            if skip_superseded and len(months) < len(keys):
+                prepared = prepared.filter(month_key(month_start(F.col("ordered_at"))).isin(months))
+            commit_monthly_snapshots(prepared.select(*PREPARED_COLUMNS), f"{lakes_root}/{r['env']}")
+            outcomes.append((r["run_id"], r["env"], "written"))
     finally:
         source.unpersist()
     return outcomes
 
 
-def export_run_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_run_series(spark: SparkSession, tables_dir: str, skip_superseded: bool = True) -> DataFrame:
     """Replay the scheduled runs against one lake per env; report, per env
     and monthly key, the processing time of the run that last wrote it and
     the rows it holds."""
     lakes = new_run_dir(spark, "export_run_series")
     envs = [r["env"] for r in read_export_runs(spark, tables_dir).select("env").distinct().collect()]
-    replay_runs(spark, tables_dir, lakes)
+    replay_runs(spark, tables_dir, lakes, skip_superseded)
     frames = []
     for env in sorted(envs):
         rows = lake_rows(spark, f"{lakes}/{env}")
@@ -349,3 +434,23 @@ WHERE o.ordered_at IS NOT NULL
   AND o.status = 'completed' AND o.total_amount IS NOT NULL AND o.total_amount >= 0
 GROUP BY 1 ORDER BY 1
 """
+
+EXPORT_RUN_SERIES_SQL = """
+WITH runs AS (
+  SELECT run_id, env, processed_at, countries,
+         CAST(as_of AS TIMESTAMP) - to_days(days_back) AS cutoff
+  FROM export_runs WHERE days_back > 0 AND NOT dry_run
+), j AS (
+  SELECT o.ordered_at, c.country FROM shop_orders o LEFT JOIN shop_customers c ON o.customer_id = c.customer_id
+  WHERE o.customer_id IS NOT NULL AND c.full_name IS NOT NULL AND c.full_name <> ''
+    AND o.status = 'completed' AND o.total_amount IS NOT NULL AND o.total_amount >= 0
+), k AS (
+  SELECT r.run_id, r.env, r.processed_at, strftime(j.ordered_at, '%Y-%m') AS m, count(*) AS rows
+  FROM j JOIN runs r ON j.ordered_at >= r.cutoff
+   AND (r.countries IS NULL OR len(r.countries) = 0 OR coalesce(list_contains(r.countries, j.country), false))
+  GROUP BY ALL
+)
+SELECT env, 'raw/orders/year=' || substr(m, 1, 4) || '/month=' || substr(m, 6, 2) || '/day=01/data.parquet' AS partition_key,
+       processed_at, rows
+FROM k QUALIFY row_number() OVER (PARTITION BY env, m ORDER BY run_id DESC) = 1
+"""
