@@ -35,3 +35,11 @@ def test_top_k_per_country_uses_group_limit(spark, sf001):
     df = customers.top_customers_by_country(spark, sf001)
     df.collect()
     assert "WindowGroupLimit" in plan_text(df)
+
+
+def test_recommended_settings_size_shuffles():
+    from shoplake.session import recommended_settings
+
+    settings = recommended_settings(input_bytes=100 * 2**40)
+    assert settings["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(settings["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
