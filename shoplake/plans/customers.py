@@ -298,3 +298,41 @@ SELECT customer_id, recency_days, frequency, monetary,
        CAST(5 - floor(5 * (rank() OVER (ORDER BY monetary DESC) - 1) / n) AS INTEGER) AS m_score
 FROM t, n
 """
+
+
+def first_order_value_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort month (month of a buyer's first completed order): buyers,
+    buyers whose first order carries an amount, and the exact average of
+    those first amounts rounded half away from zero to 2 places.
+
+    A buyer's first order is its least (ordered_at, order_id); picking it is a
+    ``min`` over a struct, a partial aggregate with no per-buyer sort."""
+    from shoplake.functions import money
+
+    first = buyer_orders(spark, tables_dir).groupBy("customer_id").agg(
+        F.min(F.struct("ordered_at", "order_id", "total_amount")).alias("f")
+    )
+    cohorts = first.groupBy(month_text(F.col("f.ordered_at")).alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count("f.total_amount").alias("priced_buyers"),
+        F.sum("f.total_amount").alias("_sum"),
+    )
+    return cohorts.select(
+        "cohort_month", "buyers", "priced_buyers",
+        money.exact_average(F.col("_sum"), F.col("priced_buyers")).alias("avg_first_order_value"),
+    )
+
+
+FIRST_ORDER_VALUE_BY_COHORT_SQL = f"""
+WITH f AS (
+  SELECT customer_id, ordered_at, total_amount FROM ({_BUYER}) o
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY ordered_at, order_id,
+                             total_amount NULLS FIRST) = 1
+)
+SELECT strftime(ordered_at, '%Y-%m') AS cohort_month, count(*) AS buyers, count(total_amount) AS priced_buyers,
+       CASE WHEN count(total_amount) = 0 THEN NULL ELSE CAST(CAST(
+         sign(sum(total_amount)) * ((2 * abs(CAST(sum(total_amount) * 100 AS HUGEINT)) + count(total_amount))
+                                     // (2 * count(total_amount))) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(22,2)) END
+         AS avg_first_order_value
+FROM f GROUP BY 1
+"""

@@ -454,3 +454,87 @@ SELECT env, 'raw/orders/year=' || substr(m, 1, 4) || '/month=' || substr(m, 6, 2
        processed_at, rows
 FROM k QUALIFY row_number() OVER (PARTITION BY env, m ORDER BY run_id DESC) = 1
 """
+
+
+RUN_AUDIT_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("env", T.StringType()),
+        T.StructField("as_of", T.DateType()),
+        T.StructField("days_back", T.IntegerType()),
+        T.StructField("dry_run", T.BooleanType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("rows_extracted", T.LongType()),
+        T.StructField("rows_after_country_filter", T.LongType()),
+        T.StructField("invalid_rows", T.LongType()),
+        T.StructField("amounts_filled", T.LongType()),
+        T.StructField("rows_passing", T.LongType()),
+        T.StructField("total_revenue", T.DecimalType(22, 2)),
+        T.StructField("months", T.IntegerType()),
+    ]
+)
+
+
+def export_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every scheduled run does with the current tables, without writing:
+    its outcome (rejected, dry run, nothing to write, writes), counters,
+    cleaned revenue and number of months it would replace.
+
+    All runs are evaluated by one batched aggregate job; the result has one
+    row per run of the fixed-size run table."""
+    runs = read_export_runs(spark, tables_dir).orderBy("run_id").collect()
+    valid = [r for r in runs if r["days_back"] > 0]
+    stats: dict = {}
+    if valid:
+        earliest = min(lookback_cutoff(r["as_of"], r["days_back"]) for r in valid)
+        joined = orders_with_customers(read_orders(spark, tables_dir), read_customers(spark, tables_dir))
+        stats = series_statistics(spark, joined.filter(F.col("ordered_at") >= ntz_literal(earliest)), valid)
+    rows = []
+    for r in runs:
+        if r["days_back"] <= 0:
+            rows.append((r["run_id"], r["env"], r["as_of"], r["days_back"], r["dry_run"], "rejected") + (None,) * 7)
+            continue
+        counters, summary, keys = aggregates.combine_run_statistics(stats[r["run_id"]])
+        outcome = "dry run" if r["dry_run"] else ("writes" if keys else "nothing to write")
+        rows.append(
+            (r["run_id"], r["env"], r["as_of"], r["days_back"], r["dry_run"], outcome,
+             counters["rows_extracted"], counters["rows_after_country_filter"], counters["invalid_rows"],
+             counters["amounts_filled"], counters["rows_passing"], summary["total_revenue"], len(keys))
+        )
+    return spark.createDataFrame(rows, RUN_AUDIT_SCHEMA)
+
+
+EXPORT_RUN_AUDIT_SQL = """
+WITH r AS (
+  SELECT *, CAST(as_of AS TIMESTAMP) - to_days(greatest(days_back, 0)) AS cutoff FROM export_runs
+), j AS (
+  SELECT o.*, c.full_name, c.country,
+         coalesce(o.customer_id IS NOT NULL AND c.full_name IS NOT NULL AND c.full_name <> ''
+                  AND o.status IN ('completed', 'pending', 'cancelled', 'refunded')
+                  AND o.total_amount IS NOT NULL AND o.total_amount >= 0, false) AS ok
+  FROM shop_orders o LEFT JOIN shop_customers c ON o.customer_id = c.customer_id
+), k AS (
+  SELECT r.run_id, j.*,
+         (r.countries IS NULL OR len(r.countries) = 0 OR coalesce(list_contains(r.countries, j.country), false)) AS keep
+  FROM r JOIN j ON j.ordered_at >= r.cutoff WHERE r.days_back > 0
+), s AS (
+  SELECT run_id, count(*) AS rows_extracted, count(*) FILTER (WHERE keep) AS rows_after_country_filter,
+         count(*) FILTER (WHERE keep AND NOT ok) AS invalid_rows,
+         count(*) FILTER (WHERE keep AND total_amount IS NULL) AS amounts_filled,
+         count(*) FILTER (WHERE keep AND ok AND status = 'completed') AS rows_passing,
+         CAST(coalesce(sum(CASE WHEN keep THEN greatest(coalesce(total_amount, 0), 0) END), 0) AS DECIMAL(22,2)) AS total_revenue,
+         CAST(count(DISTINCT CASE WHEN keep AND ok AND status = 'completed' THEN strftime(ordered_at, '%Y-%m') END) AS INTEGER) AS months
+  FROM k GROUP BY run_id
+)
+SELECT r.run_id, r.env, r.as_of, r.days_back, r.dry_run,
+       CASE WHEN r.days_back <= 0 THEN 'rejected' WHEN r.dry_run THEN 'dry run'
+            WHEN coalesce(s.months, 0) > 0 THEN 'writes' ELSE 'nothing to write' END AS outcome,
+       CASE WHEN r.days_back > 0 THEN coalesce(s.rows_extracted, 0) END AS rows_extracted,
+       CASE WHEN r.days_back > 0 THEN coalesce(s.rows_after_country_filter, 0) END AS rows_after_country_filter,
+       CASE WHEN r.days_back > 0 THEN coalesce(s.invalid_rows, 0) END AS invalid_rows,
+       CASE WHEN r.days_back > 0 THEN coalesce(s.amounts_filled, 0) END AS amounts_filled,
+       CASE WHEN r.days_back > 0 THEN coalesce(s.rows_passing, 0) END AS rows_passing,
+       CASE WHEN r.days_back > 0 THEN coalesce(s.total_revenue, 0) END AS total_revenue,
+       CASE WHEN r.days_back > 0 THEN coalesce(s.months, 0) END AS months
+FROM r LEFT JOIN s ON r.run_id = s.run_id
+"""

@@ -338,3 +338,26 @@ SELECT strftime(make_date(2024 + CAST(floor(s / 12) AS INTEGER), CAST(s % 12 + 1
        CAST(s AS INTEGER) AS t, a + b * s AS predicted_revenue
 FROM f, (SELECT unnest(range(36, 42)) AS s)
 """
+
+
+def monthly_revenue_by_size_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed revenue and orders per month and size label of the cleaned
+    amount (missing or negative amounts count as 0, label S): the mix of
+    order sizes behind a month's revenue.  Undated rows form a NULL month."""
+    from shoplake.functions.labels import size_label
+
+    orders = _completed(spark, tables_dir)
+    label = size_label(money.clean(orders, "total_amount"))
+    return orders.groupBy(month_text(F.col("ordered_at")).alias("month"), label.alias("order_size_label")).agg(
+        F.sum("total_amount").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("orders")
+    )
+
+
+MONTHLY_REVENUE_BY_SIZE_LABEL_SQL = f"""
+SELECT strftime(ordered_at, '%Y-%m') AS month,
+       CASE WHEN coalesce(greatest(total_amount, 0), 0) >= 1000 THEN 'XL'
+            WHEN coalesce(greatest(total_amount, 0), 0) >= 500 THEN 'L'
+            WHEN coalesce(greatest(total_amount, 0), 0) >= 100 THEN 'M' ELSE 'S' END AS order_size_label,
+       CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue, count(*) AS orders
+FROM ({_COMPLETED}) o GROUP BY 1, 2
+"""

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplake.plans import chain, customers, export, extract, profiling, reports, revenue, state
+from shoplake.plans import chain, customers, export, extract, profiling, reports, revenue, state, steps
 from shoplake.streaming import jobs as streaming
 from tests.oracle import assert_same_rows
 
@@ -67,6 +67,21 @@ CASES = {
     "size_labels_by_month": (profiling.size_labels_by_month, profiling.SIZE_LABELS_BY_MONTH_SQL),
     "high_value_share_by_country": (profiling.high_value_share_by_country, profiling.HIGH_VALUE_SHARE_BY_COUNTRY_SQL),
     "latest_order_versions": (state.latest_order_versions, state.LATEST_ORDER_VERSIONS_SQL),
+    "monthly_revenue_by_size_label": (revenue.monthly_revenue_by_size_label, revenue.MONTHLY_REVENUE_BY_SIZE_LABEL_SQL),
+    "first_order_value_by_cohort": (customers.first_order_value_by_cohort, customers.FIRST_ORDER_VALUE_BY_COHORT_SQL),
+    "export_run_audit": (export.export_run_audit, export.EXPORT_RUN_AUDIT_SQL),
+    "export_run_series": (export.export_run_series, export.EXPORT_RUN_SERIES_SQL),
+    "require_columns": (steps.require_columns, steps.REQUIRE_COLUMNS_SQL),
+    "lookback_filter": (steps.lookback_filter, steps.LOOKBACK_FILTER_SQL),
+    "country_filter": (steps.country_filter, steps.COUNTRY_FILTER_SQL),
+    "completed_filter": (steps.completed_filter, steps.COMPLETED_FILTER_SQL),
+    "validate_orders": (steps.validate_orders, steps.VALIDATE_ORDERS_SQL),
+    "clean_amounts": (steps.clean_amounts, steps.CLEAN_AMOUNTS_SQL),
+    "order_size_label": (steps.order_size_label, steps.ORDER_SIZE_LABEL_SQL),
+    "enrich_orders": (steps.enrich_orders, steps.ENRICH_ORDERS_SQL),
+    "valid_completed_filter": (steps.valid_completed_filter, steps.VALID_COMPLETED_FILTER_SQL),
+    "monthly_revenue": (steps.monthly_revenue, steps.MONTHLY_REVENUE_SQL),
+    "vip_filter": (steps.vip_filter, steps.VIP_FILTER_SQL),
     "streaming_monthly_revenue": (streaming.streaming_monthly_revenue, streaming.STREAMING_MONTHLY_REVENUE_SQL),
     "streaming_quality_counters": (streaming.streaming_quality_counters, streaming.STREAMING_QUALITY_COUNTERS_SQL),
     "streaming_distinct_orders": (streaming.streaming_distinct_orders, streaming.STREAMING_DISTINCT_ORDERS_SQL),
