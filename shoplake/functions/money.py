@@ -86,7 +86,7 @@ def growth_pct(current: Column, previous: Column, places: int = 1) -> Column:
     """
     diff = whole_units(current) - whole_units(previous)
     units = round_ratio(diff * F.lit(100), whole_units(previous), places)
-    return F.when(current.isNull(), F.lit(None)).otherwise(units.cast("double") / F.lit(10.0**places))
+    return F.when(current.isNull(), F.lit(None)).otherwise(units.cast("double") / F.lit(float(10**places)))
 
 
 def clean(df: DataFrame, name: str) -> Column:

@@ -77,7 +77,7 @@ def repeat_buyer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
         _index_to_text(F.col("m")).alias("month"),
         "buyers",
         "repeat_buyers",
-        (F.col("repeat_buyers") / F.col("buyers")).alias("repeat_share"),
+        (F.col("repeat_buyers").cast("double") / F.col("buyers").cast("double")).alias("repeat_share"),
     )
 
 
@@ -102,7 +102,9 @@ def inter_order_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     micros = micros_between(F.col("lo"), F.col("hi"))
     return spans.filter(F.col("orders") >= 2).select(
-        "customer_id", "orders", (micros / F.lit(MICROS_PER_DAY) / (F.col("orders") - 1)).alias("avg_gap_days")
+        "customer_id",
+        "orders",
+        (micros.cast("double") / F.lit(float(MICROS_PER_DAY)) / (F.col("orders") - 1).cast("double")).alias("avg_gap_days"),
     )
 
 
@@ -238,7 +240,7 @@ REPEAT_BUYER_SHARE_SQL = f"""
 WITH a AS ({_ACTIVE}), f AS (SELECT customer_id, min(m) AS f FROM a GROUP BY 1)
 SELECT strftime(make_date(CAST(floor(a.m / 12) AS INTEGER), CAST(a.m % 12 + 1 AS INTEGER), 1), '%Y-%m') AS month,
        count(*) AS buyers, count(*) FILTER (WHERE a.m > f.f) AS repeat_buyers,
-       (count(*) FILTER (WHERE a.m > f.f)) / count(*) AS repeat_share
+       CAST(count(*) FILTER (WHERE a.m > f.f) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS repeat_share
 FROM a JOIN f USING (customer_id) GROUP BY a.m
 """
 
@@ -251,7 +253,8 @@ FROM ({_BUYER}) o GROUP BY 1
 
 INTER_ORDER_GAPS_SQL = f"""
 SELECT customer_id, count(*) AS orders,
-       date_diff('microsecond', min(ordered_at), max(ordered_at)) / 86400000000.0 / (count(*) - 1) AS avg_gap_days
+       CAST(date_diff('microsecond', min(ordered_at), max(ordered_at)) AS DOUBLE) / 86400000000.0
+         / CAST(count(*) - 1 AS DOUBLE) AS avg_gap_days
 FROM ({_BUYER}) o GROUP BY 1 HAVING count(*) >= 2
 """
 

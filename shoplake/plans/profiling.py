@@ -52,7 +52,7 @@ def late_loaded_orders(spark: SparkSession, tables_dir: str, delay_days: int = 7
     return orders.groupBy(month_text(F.col("ordered_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(delay > F.lit(delay_days * MICROS_PER_DAY)).alias("late_rows"),
-        (F.max(delay) / F.lit(float(MICROS_PER_DAY))).alias("max_delay_days"),
+        (F.max(delay).cast("double") / F.lit(float(MICROS_PER_DAY))).alias("max_delay_days"),
     )
 
 
@@ -112,7 +112,7 @@ def validation_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     monthly = tagged.groupBy(month_text(F.col("ordered_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("validation_status") == INVALID).alias("invalid_rows")
     )
-    return monthly.withColumn("invalid_pct", F.col("invalid_rows") * 100.0 / F.col("rows"))
+    return monthly.withColumn("invalid_pct", F.col("invalid_rows").cast("double") * 100.0 / F.col("rows").cast("double"))
 
 
 def _prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +134,9 @@ def high_value_share_by_country(spark: SparkSession, tables_dir: str) -> DataFra
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("total_amount") > HIGH_VALUE_THRESHOLD).alias("high_value_orders"),
     )
-    return by_country.withColumn("high_value_pct", F.col("high_value_orders") * 100.0 / F.col("orders"))
+    return by_country.withColumn(
+        "high_value_pct", F.col("high_value_orders").cast("double") * 100.0 / F.col("orders").cast("double")
+    )
 
 
 # Reference SQL (DuckDB), over views named after the tables.
@@ -166,7 +168,7 @@ FROM d JOIN l USING (order_id) GROUP BY order_id HAVING count(*) >= 2
 LATE_LOADED_ORDERS_SQL = """
 SELECT strftime(ordered_at, '%Y-%m') AS month, count(*) AS rows,
        count(*) FILTER (WHERE updated_at > ordered_at + INTERVAL 7 DAY) AS late_rows,
-       max(date_diff('microsecond', ordered_at, updated_at)) / 86400000000.0 AS max_delay_days
+       CAST(max(date_diff('microsecond', ordered_at, updated_at)) AS DOUBLE) / 86400000000.0 AS max_delay_days
 FROM shop_orders WHERE ordered_at IS NOT NULL GROUP BY 1
 """
 
@@ -194,7 +196,7 @@ FROM shop_orders o LEFT JOIN shop_customers c ON o.customer_id = c.customer_id
 
 VALIDATION_RATE_BY_MONTH_SQL = f"""
 SELECT strftime(ordered_at, '%Y-%m') AS month, count(*) AS rows, count(*) FILTER (WHERE NOT ok) AS invalid_rows,
-       (count(*) FILTER (WHERE NOT ok)) * 100.0 / count(*) AS invalid_pct
+       CAST(count(*) FILTER (WHERE NOT ok) AS DOUBLE) * 100.0 / CAST(count(*) AS DOUBLE) AS invalid_pct
 FROM ({_TAGGED}) t GROUP BY 1
 """
 
@@ -207,6 +209,6 @@ FROM ({_TAGGED}) t WHERE ok AND status = 'completed' AND ordered_at IS NOT NULL
 
 HIGH_VALUE_SHARE_BY_COUNTRY_SQL = f"""
 SELECT country, count(*) AS orders, count(*) FILTER (WHERE total_amount > 500) AS high_value_orders,
-       (count(*) FILTER (WHERE total_amount > 500)) * 100.0 / count(*) AS high_value_pct
+       CAST(count(*) FILTER (WHERE total_amount > 500) AS DOUBLE) * 100.0 / CAST(count(*) AS DOUBLE) AS high_value_pct
 FROM ({_TAGGED}) t WHERE ok AND status = 'completed' GROUP BY 1
 """

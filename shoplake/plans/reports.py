@@ -47,7 +47,7 @@ WITH m AS (
 )
 SELECT month, CAST(revenue AS DECIMAL(22,2)) AS revenue, orders,
        CASE WHEN d IS NULL OR d = 0 OR revenue IS NULL THEN NULL
-            ELSE sign(n) * sign(d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))) / 10.0 END AS mom_growth_pct
+            ELSE CAST(sign(n) * sign(d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))) AS DOUBLE) / 10 END AS mom_growth_pct
 FROM c ORDER BY month ASC NULLS LAST
 """
 

@@ -53,7 +53,7 @@ def country_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     # One row per country: the total over all of them is a bounded window.
     total = F.sum("revenue").over(Window.partitionBy())
-    share = F.try_divide(F.col("revenue") * F.lit(100), total).cast("double")
+    share = F.col("revenue").cast("double") * F.lit(100.0) / total.cast("double")
     return by_country.withColumn("share_pct", F.when(total == 0, F.lit(None)).otherwise(share))
 
 
@@ -132,8 +132,8 @@ def cancellation_refund_rates_by_month(spark: SparkSession, tables_dir: str) ->
     )
     return monthly.withColumns(
         {
-            "cancel_rate": F.col("cancelled") / F.col("orders"),
-            "refund_rate": F.col("refunded") / F.col("orders"),
+            "cancel_rate": F.col("cancelled").cast("double") / F.col("orders").cast("double"),
+            "refund_rate": F.col("refunded").cast("double") / F.col("orders").cast("double"),
         }
     )
 
@@ -180,7 +180,7 @@ def revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = blocks.filter(hi >= lo).select("*", F.explode(F.sequence(lo.cast("int"), hi.cast("int"))).alias("decile"))
     k = F.ceil(F.col("decile") * F.lit(n) / 10).cast("long")
     top_sum = F.col("total_better") + (k - F.col("better")) * F.col("total")
-    share = F.lit(None).cast("double") if not t else (top_sum / F.lit(t)).cast("double")
+    share = F.lit(None).cast("double") if not t else top_sum.cast("double") / F.lit(t).cast("double")
     return cut.select(F.col("decile").cast("int").alias("decile"), k.alias("customers"), share.alias("revenue_share"))
 
 
@@ -249,7 +249,7 @@ g AS (SELECT *, lag(revenue) OVER (ORDER BY m) AS prev FROM f),
 c AS (SELECT *, CAST((revenue - prev) * 100 AS HUGEINT) * 1000 AS n, CAST(prev * 100 AS HUGEINT) AS d FROM g)
 SELECT strftime(m, '%Y-%m') AS month, CAST(revenue AS DECIMAL(22,2)) AS revenue, CAST(orders AS BIGINT) AS orders,
        CASE WHEN d IS NULL OR d = 0 THEN NULL
-            ELSE sign(n) * sign(d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))) / 10.0 END AS mom_growth_pct
+            ELSE CAST(sign(n) * sign(d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))) AS DOUBLE) / 10 END AS mom_growth_pct
 FROM c
 """
 
@@ -260,7 +260,7 @@ c AS (SELECT *, CAST((revenue - prior) * 100 AS HUGEINT) * 1000 AS n, CAST(prior
 SELECT strftime(m, '%Y-%m') AS month, CAST(revenue AS DECIMAL(22,2)) AS revenue,
        CAST(prior AS DECIMAL(22,2)) AS prior_year_revenue,
        CASE WHEN d IS NULL OR d = 0 OR revenue IS NULL THEN NULL
-            ELSE sign(n) * sign(d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))) / 10.0 END AS yoy_growth_pct
+            ELSE CAST(sign(n) * sign(d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))) AS DOUBLE) / 10 END AS yoy_growth_pct
 FROM c
 """
 
@@ -298,8 +298,8 @@ CANCELLATION_REFUND_RATES_BY_MONTH_SQL = """
 SELECT strftime(ordered_at, '%Y-%m') AS month, count(*) AS orders,
        count(*) FILTER (WHERE status = 'cancelled') AS cancelled,
        count(*) FILTER (WHERE status = 'refunded') AS refunded,
-       (count(*) FILTER (WHERE status = 'cancelled')) / count(*) AS cancel_rate,
-       (count(*) FILTER (WHERE status = 'refunded')) / count(*) AS refund_rate
+       CAST(count(*) FILTER (WHERE status = 'cancelled') AS DOUBLE) / CAST(count(*) AS DOUBLE) AS cancel_rate,
+       CAST(count(*) FILTER (WHERE status = 'refunded') AS DOUBLE) / CAST(count(*) AS DOUBLE) AS refund_rate
 FROM shop_orders WHERE ordered_at IS NOT NULL GROUP BY 1
 """
 
