@@ -36,8 +36,10 @@ from shoplake.operators.joins import orders_with_customers
 from shoplake.operators.quality import prepare_orders, require_columns
 from shoplake.plans import presets
 from shoplake.schema import PREPARED_COLUMNS
+from shoplake.sinks.fs import path_exists
 from shoplake.sinks.parquet import (
     commit_monthly_snapshots,
+    dataset_path,
     manifest_frame,
     read_manifest,
     read_snapshots,
@@ -159,23 +161,16 @@ def export_job(
 
 def lake_rows(spark: SparkSession, lake_root: str) -> DataFrame:
     """Every exported row stored in a lake, with the 13 export columns."""
-    try:
-        rows = read_snapshots(spark, lake_root, prepared_schema(spark))
-        return rows.select(*PREPARED_COLUMNS)
-    except Exception as exc:  # an untouched lake has no dataset folder yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    if not path_exists(spark, dataset_path(lake_root, presets.PREFIX, presets.ENTITY)):
         return spark.createDataFrame([], prepared_schema(spark))
+    return read_snapshots(spark, lake_root, prepared_schema(spark)).select(*PREPARED_COLUMNS)
 
 
 def lake_manifest(spark: SparkSession, lake_root: str) -> DataFrame:
     """One row per monthly key stored in a lake with its rows, ascending."""
-    try:
-        return read_manifest(spark, lake_root, prepared_schema(spark)).orderBy("partition_key")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    if not path_exists(spark, dataset_path(lake_root, presets.PREFIX, presets.ENTITY)):
         return manifest_frame(spark, [])
+    return read_manifest(spark, lake_root, prepared_schema(spark)).orderBy("partition_key")
 
 
 def export_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,27 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.operators.versions import latest_versions
+from shoplake.sinks.fs import path_exists, remove_own_folder
 
 BUCKET = "key_range"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath)
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created (staging data only)."""
-    fs, hpath = _fs(spark, path)
-    fs.delete(hpath, True)
-
-
 class KeyedStateTable:
     """Current state per key at ``path``, upserted batch by batch."""
 
