@@ -121,3 +121,14 @@ def test_skipping_superseded_months_gives_the_same_lakes(spark, sf001):
         return sorted((r["env"], r["partition_key"], r["processed_at"], r["rows"]) for r in rows)
 
     assert final(True) == final(False)
+
+
+def test_command_line_dry_run(spark, scratch_dir, capsys):
+    from shoplake.__main__ import main
+
+    tables = small_tables(spark, os.path.join(scratch_dir, "tables"))
+    lake = os.path.join(scratch_dir, "lake")
+    code = main(["--tables", tables, "--lake", lake, "--as-of", "2026-12-31", "--dry-run"])
+    assert code == 0 and not os.path.exists(lake)
+    assert '"rows_passing": 3' in capsys.readouterr().out
+    assert main(["--tables", tables, "--lake", lake, "--days", "0"]) == 1
