@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from shoplake.functions.dates import month_text
 from shoplake.operators import aggregates
 from shoplake.operators.filters import completed_filter
-from shoplake.operators.joins import known_customer_orders
 from shoplake.sources.tables import read_customers, read_orders
 
 # Relative standard deviation of the distinct-count sketches.

@@ -4,7 +4,6 @@ a keyed state table maintained by upserting batches of changed records."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplake.operators.versions import latest_versions
 from shoplake.sources.tables import read_orders

@@ -8,7 +8,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoplake.plans import export
 from shoplake.schema import EXPORT_RUNS_SCHEMA

@@ -8,14 +8,13 @@ import os
 
 from pyspark.sql import functions as F
 
-from shoplake.operators.versions import latest_versions
 from shoplake.plans.export import prepared_schema
 from shoplake.plans.state import order_state_table
 from shoplake.schema import ORDERS_SCHEMA, PREPARED_COLUMNS
 from shoplake.sources.tables import read_customers, read_orders, stream_orders_folder
 from shoplake.streaming import jobs
 from tests.oracle import assert_same_rows, duck_rows
-from tests.rows import customers, orders
+from tests.rows import orders
 
 
 def split_orders(spark, tables_dir, folder, parts=3):
