@@ -94,7 +94,7 @@ def run_export(
     whole_months: bool = False,
     prefix: str = presets.PREFIX,
     entity: str = presets.ENTITY,
-    persist: bool = True,
+    persist: bool = False,
 ) -> ExportResult:
     """Run the export over ``joined``: orders already left-joined to their
     customers (the seven extract columns), for example
@@ -103,9 +103,10 @@ def run_export(
     The lookback filter is applied here and pushed by Catalyst through the
     join into the orders scan.  ``days_back`` of 0 or less raises before any
     data is read.  The counters, the summary and the month counts come from
-    one aggregate pass; the write is a second pass.  With ``persist`` the
-    extract is cached between the two, so both see the same source rows even
-    when the source is a live database.
+    one aggregate pass; the write is a second pass.  Over Parquet the second
+    pass is a fresh pushed-down scan, cheaper than caching the extract (a
+    full-history run would otherwise cache the whole table).  Set ``persist``
+    for a live source such as a database, so both passes see the same rows.
     """
     cutoff = lookback_cutoff(as_of, days_back, whole_months)
     plain = lookback_cutoff(as_of, days_back)
@@ -291,11 +292,10 @@ def replay_runs(
     against the lake of its environment under ``lakes_root``.
 
     The run table holds job arguments (a fixed, small table), so it is read
-    to the driver.  Orders and customers are joined once for the earliest
-    cutoff of all runs and kept persisted for the series.  The counters,
-    summaries and month counts of all runs come from one batched job
-    (:func:`series_statistics`); then each run that has rows to write
-    replaces its months, in order.
+    to the driver.  The counters, summaries and month counts of all runs come
+    from one batched job (:func:`series_statistics`); then each run that has
+    rows to write replaces its months, in order, from the joined rows after
+    the earliest cutoff of a writing run, persisted for the series.
 
     With ``skip_superseded`` a run does not write the months that a later
     run of the same environment replaces anyway.  Nothing reads a lake
@@ -310,9 +310,13 @@ def replay_runs(
         return [(r["run_id"], r["env"], "rejected") for r in runs]
     earliest = min(lookback_cutoff(r["as_of"], r["days_back"]) for r in valid)
     joined = orders_with_customers(read_orders(spark, tables_dir), read_customers(spark, tables_dir))
-    source = joined.filter(F.col("ordered_at") >= ntz_literal(earliest)).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = series_statistics(spark, joined.filter(F.col("ordered_at") >= ntz_literal(earliest)), valid)
+    writing = [r for r in valid if not r["dry_run"]] or valid
+    first_write = min(lookback_cutoff(r["as_of"], r["days_back"]) for r in writing)
+    # Rows reused by every write of the series: only from the earliest cutoff
+    # of a run that writes (dry runs are counted by the statistics pass).
+    source = joined.filter(F.col("ordered_at") >= ntz_literal(first_write)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = series_statistics(spark, source, valid)
         plans = {}
         last_writer: dict[tuple[str, str], int] = {}
         for r in valid:
