@@ -51,3 +51,32 @@ def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """
     named = orders.filter(F.col("customer_id").isNotNull())
     return named.join(customers.select("customer_id"), on="customer_id", how="left_anti")
+
+
+# Largest estimated size of a side broadcast by :func:`checked_broadcast`.
+MAX_BROADCAST_BYTES = 512 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (for a Parquet scan: the bytes of
+    the files holding the selected columns, after pruning)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) if isinstance(size, int) else int(size.toString())
+
+
+def checked_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its estimated size is at most
+    ``max_bytes``; otherwise ``df`` unchanged, so the join shuffles.
+
+    Streaming micro-batches run without adaptive execution, so nothing would
+    split a hot key of a shuffled stream-static join; broadcasting a checked
+    static side avoids shuffling the stream at all.
+    """
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+
+
+def stream_orders_with_customers(orders: DataFrame, customers: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """:func:`orders_with_customers` for a stream of orders against a static
+    customer table, broadcasting the customers behind a size check."""
+    attrs = checked_broadcast(customers.select("customer_id", "full_name", "country"), max_bytes)
+    return orders.join(attrs, on="customer_id", how="left").select(*EXTRACT_COLUMNS)

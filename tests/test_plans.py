@@ -43,3 +43,17 @@ def test_recommended_settings_size_shuffles():
     settings = recommended_settings(input_bytes=100 * 2**40)
     assert settings["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert int(settings["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
+
+
+def test_checked_broadcast_follows_the_size_estimate(spark, sf001):
+    from shoplake.operators.joins import checked_broadcast, estimated_bytes
+    from shoplake.sources.tables import read_customers
+
+    customers = read_customers(spark, sf001)
+    assert estimated_bytes(customers) > 0
+    small = checked_broadcast(customers)
+    large = checked_broadcast(customers, max_bytes=1)
+    joined_small = spark.range(5).withColumnRenamed("id", "customer_id").join(small, "customer_id")
+    assert "ResolvedHint (strategy=broadcast)" in joined_small._jdf.queryExecution().optimizedPlan().toString() or \
+        "BroadcastHashJoin" in joined_small._jdf.queryExecution().executedPlan().toString()
+    assert large is customers
