@@ -122,9 +122,13 @@ def test_skipping_superseded_months_gives_the_same_lakes(spark, sf001):
     assert final(True) == final(False)
 
 
-def test_command_line_dry_run(spark, scratch_dir, capsys):
+def test_command_line_dry_run(spark, scratch_dir, capsys, monkeypatch):
+    import shoplake.__main__ as cli
     from shoplake.__main__ import main
 
+    # Keep the shared test session's settings as they are.
+    monkeypatch.setattr(cli, "configure", lambda builder, *args, **kwargs: builder)
+
     tables = small_tables(spark, os.path.join(scratch_dir, "tables"))
     lake = os.path.join(scratch_dir, "lake")
     code = main(["--tables", tables, "--lake", lake, "--as-of", "2026-12-31", "--dry-run"])

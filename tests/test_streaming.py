@@ -66,9 +66,9 @@ def test_latest_state_ignores_late_older_versions(spark, scratch_dir):
     newer = [(1, 7, t, "completed", None, t + dt.timedelta(days=2))]
     older = [(1, 7, t, "pending", None, t), (1, 7, t, "cancelled", None, None), (2, 8, t, "pending", None, None)]
     inbox, state, ckpt = (os.path.join(scratch_dir, n) for n in ("inbox", "state", "ckpt"))
-    orders(spark, newer).write.parquet(os.path.join(inbox, "a"))
+    orders(spark, newer).coalesce(1).write.parquet(os.path.join(inbox, "a"))
     jobs.run_latest_order_state(spark, stream_orders_folder(spark, os.path.join(inbox, "*"), 1), state, ckpt)
-    orders(spark, older).write.parquet(os.path.join(inbox, "b"))
+    orders(spark, older).coalesce(1).write.parquet(os.path.join(inbox, "b"))
     jobs.run_latest_order_state(spark, stream_orders_folder(spark, os.path.join(inbox, "*"), 1), state, ckpt)
     table = order_state_table(spark, state)
     got = {r["order_id"]: r["status"] for r in table.read().collect()}
@@ -120,9 +120,10 @@ def test_daily_watermark_drops_late_rows(spark, scratch_dir):
         return [(a, b, c, s, d(x), u) for a, b, c, s, x, u in rs]
 
     inbox, out, ckpt = (os.path.join(scratch_dir, n) for n in ("inbox", "out", "ckpt"))
-    orders(spark, rows(first)).write.parquet(os.path.join(inbox, "a"))
+    # One file per arrival, so each arrival is one micro-batch.
+    orders(spark, rows(first)).coalesce(1).write.parquet(os.path.join(inbox, "a"))
     jobs.run_daily_revenue_watermark(stream_orders_folder(spark, os.path.join(inbox, "*"), 1), out, ckpt, "2 days")
-    orders(spark, rows(late)).write.parquet(os.path.join(inbox, "b"))
+    orders(spark, rows(late)).coalesce(1).write.parquet(os.path.join(inbox, "b"))
     jobs.run_daily_revenue_watermark(stream_orders_folder(spark, os.path.join(inbox, "*"), 1), out, ckpt, "2 days")
     got = {r["day"]: (r["revenue"], r["orders"]) for r in spark.read.parquet(out).collect()}
     # Day 1 closed once the watermark passed it: the late 100 is dropped.
