@@ -212,3 +212,20 @@ SELECT country, count(*) AS orders, count(*) FILTER (WHERE total_amount > 500) A
        CAST(count(*) FILTER (WHERE total_amount > 500) AS DOUBLE) * 100.0 / CAST(count(*) AS DOUBLE) AS high_value_pct
 FROM ({_TAGGED}) t WHERE ok AND status = 'completed' GROUP BY 1
 """
+
+CUSTOMER_NAME_ISSUES_SQL = """
+WITH c AS (
+  SELECT full_name AS n,
+         full_name IS NOT NULL AND length(full_name) > 0 AND regexp_full_match(full_name, '[ \\t\\n\\r]+') AS blank
+  FROM shop_customers
+), k AS (
+  SELECT 'null' AS category, count(*) FILTER (WHERE n IS NULL) AS customers FROM c
+  UNION ALL SELECT 'empty', count(*) FILTER (WHERE n = '') FROM c
+  UNION ALL SELECT 'blank', count(*) FILTER (WHERE blank) FROM c
+  UNION ALL SELECT 'padded', count(*) FILTER (WHERE NOT blank AND regexp_matches(n, '^[ \\t\\n\\r]|[ \\t\\n\\r]$')) FROM c
+  UNION ALL SELECT 'double_space', count(*) FILTER (WHERE contains(n, '  ')) FROM c
+  UNION ALL SELECT 'not_nfc', count(*) FILTER (WHERE nfc_normalize(n) <> n) FROM c
+  UNION ALL SELECT 'long', count(*) FILTER (WHERE length(n) > 100) FROM c
+)
+SELECT category, customers FROM k WHERE customers > 0
+"""
