@@ -229,3 +229,65 @@ WITH c AS (
 )
 SELECT category, customers FROM k WHERE customers > 0
 """
+
+
+def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How orders move between statuses: per pair of consecutive distinct
+    versions of one order (by ``updated_at``, NULL oldest, exact copies
+    collapsed), the number of such steps from one raw status to the next.
+
+    The window is partitioned by ``order_id``; an order has a handful of
+    versions, so no partition grows with the data."""
+    from pyspark.sql import Window
+
+    from shoplake.operators.versions import ORDER_COLUMNS
+
+    versions = read_orders(spark, tables_dir).select(*ORDER_COLUMNS).distinct()
+    order = Window.partitionBy("order_id").orderBy(F.col("updated_at").asc_nulls_first(), F.col("status").asc_nulls_first())
+    steps = versions.select(F.lag("status").over(order).alias("from_status"), F.col("status").alias("to_status"),
+                            F.row_number().over(order).alias("_n"))
+    return steps.filter(F.col("_n") > 1).groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
+
+
+# A day is a volume drop when its orders fall below this share of the
+# average of the seven calendar days before it ...
+DROP_SHARE = 0.2
+# ... and that average is at least this many orders a day.
+DROP_MIN_AVERAGE = 5
+
+
+def order_volume_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose orders placed (all statuses, repeated rows counted) fall
+    below a fifth of the average of the seven calendar days before, while
+    that average is at least five orders a day: the trace an outage of the
+    order extract leaves.  The window runs over one row per calendar day."""
+    from pyspark.sql import Window
+
+    orders = read_orders(spark, tables_dir).filter(F.col("ordered_at").isNotNull())
+    daily = orders.groupBy(F.to_date("ordered_at").alias("day")).agg(F.count(F.lit(1)).alias("orders"))
+    day_number = F.datediff(F.col("day"), F.lit("1970-01-01").cast("date"))
+    before = Window.orderBy(day_number).rangeBetween(-7, -1)
+    scored = daily.withColumn("trailing_7d_avg", F.coalesce(F.sum("orders").over(before), F.lit(0)).cast("double") / 7.0)
+    return scored.filter(
+        (F.col("trailing_7d_avg") >= DROP_MIN_AVERAGE) & (F.col("orders") < F.col("trailing_7d_avg") * DROP_SHARE)
+    )
+
+
+ORDER_STATUS_TRANSITIONS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM shop_orders),
+s AS (
+  SELECT lag(status) OVER w AS from_status, status AS to_status, row_number() OVER w AS n
+  FROM v WINDOW w AS (PARTITION BY order_id ORDER BY updated_at ASC NULLS FIRST, status ASC NULLS FIRST)
+)
+SELECT from_status, to_status, count(*) AS transitions FROM s WHERE n > 1 GROUP BY 1, 2
+"""
+
+ORDER_VOLUME_DROPS_SQL = """
+WITH d AS (SELECT CAST(ordered_at AS DATE) AS day, count(*) AS orders FROM shop_orders
+           WHERE ordered_at IS NOT NULL GROUP BY 1),
+t AS (SELECT day, orders,
+             CAST(coalesce(sum(orders) OVER (ORDER BY day RANGE BETWEEN INTERVAL 7 DAY PRECEDING
+                                             AND INTERVAL 1 DAY PRECEDING), 0) AS DOUBLE) / 7.0 AS trailing_7d_avg
+      FROM d)
+SELECT day, orders, trailing_7d_avg FROM t WHERE trailing_7d_avg >= 5 AND orders < trailing_7d_avg * 0.2
+"""

@@ -64,6 +64,8 @@ CASES = {
     "suspicious_order_dates": (profiling.suspicious_order_dates, profiling.SUSPICIOUS_ORDER_DATES_SQL),
     "country_code_issues": (profiling.country_code_issues, profiling.COUNTRY_CODE_ISSUES_SQL),
     "customer_name_issues": (profiling.customer_name_issues, profiling.CUSTOMER_NAME_ISSUES_SQL),
+    "order_status_transitions": (profiling.order_status_transitions, profiling.ORDER_STATUS_TRANSITIONS_SQL),
+    "order_volume_drops": (profiling.order_volume_drops, profiling.ORDER_VOLUME_DROPS_SQL),
     "validation_rate_by_month": (profiling.validation_rate_by_month, profiling.VALIDATION_RATE_BY_MONTH_SQL),
     "size_labels_by_month": (profiling.size_labels_by_month, profiling.SIZE_LABELS_BY_MONTH_SQL),
     "high_value_share_by_country": (profiling.high_value_share_by_country, profiling.HIGH_VALUE_SHARE_BY_COUNTRY_SQL),
