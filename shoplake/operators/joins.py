@@ -75,8 +75,40 @@ def checked_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Da
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
-def stream_orders_with_customers(orders: DataFrame, customers: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def heavy_customer_ids(orders: DataFrame, share: float = 0.01) -> list[int]:
+    """Customer ids holding at least ``share`` of the order rows.
+
+    Exact counts from a partially aggregated ``groupBy``; at most
+    ``1 / share`` ids qualify, so the list collected to the driver is bounded.
+    """
+    named = orders.filter(F.col("customer_id").isNotNull())
+    counts = named.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return [r["customer_id"] for r in counts.filter(F.col("n") >= F.lit(share * total)).collect()]
+
+
+def stream_orders_with_customers(
+    orders: DataFrame,
+    customers: DataFrame,
+    max_bytes: int = MAX_BROADCAST_BYTES,
+    hot_ids: list[int] | None = None,
+) -> DataFrame:
     """:func:`orders_with_customers` for a stream of orders against a static
-    customer table, broadcasting the customers behind a size check."""
-    attrs = checked_broadcast(customers.select("customer_id", "full_name", "country"), max_bytes)
-    return orders.join(attrs, on="customer_id", how="left").select(*EXTRACT_COLUMNS)
+    customer table.
+
+    The customer table is broadcast when its estimated size passes the check.
+    Otherwise the join shuffles, and since micro-batches run without adaptive
+    skew handling, the orders of ``hot_ids`` (for example from
+    :func:`heavy_customer_ids` over the order history) are split off and
+    joined with a broadcast of just those customers, a side bounded by the
+    length of the list; the other orders take the shuffled join.
+    """
+    attrs = customers.select("customer_id", "full_name", "country")
+    if estimated_bytes(attrs) <= max_bytes:
+        return orders.join(F.broadcast(attrs), on="customer_id", how="left").select(*EXTRACT_COLUMNS)
+    if not hot_ids:
+        return orders.join(attrs, on="customer_id", how="left").select(*EXTRACT_COLUMNS)
+    is_hot = F.coalesce(F.col("customer_id").isin(hot_ids), F.lit(False))
+    hot = orders.filter(is_hot).join(F.broadcast(attrs.filter(F.col("customer_id").isin(hot_ids))), "customer_id", "left")
+    cold = orders.filter(~is_hot).join(attrs, "customer_id", "left")
+    return hot.select(*EXTRACT_COLUMNS).unionByName(cold.select(*EXTRACT_COLUMNS))

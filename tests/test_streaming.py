@@ -130,3 +130,20 @@ def test_daily_watermark_drops_late_rows(spark, scratch_dir):
     assert got[dt.date(2026, 5, 1)] == (d(10), 1)
     # Day 5 was still open when its late row arrived.
     assert dt.date(2026, 5, 5) not in got or got[dt.date(2026, 5, 5)] == (d(1), 1)
+
+
+def test_export_with_hot_keys_split_off(spark, odd, scratch_dir):
+    from shoplake.operators.joins import heavy_customer_ids
+
+    staged = split_orders(spark, odd, scratch_dir)
+    inbox, out, ckpt = (os.path.join(scratch_dir, n) for n in ("inbox", "out", "ckpt"))
+    for part in range(3):
+        feed(staged, inbox, part)
+    hot = heavy_customer_ids(read_orders(spark, odd))
+    assert hot
+    # A 1-byte limit forces the shuffled join with the hot customers split off.
+    jobs.run_order_export(stream_orders_folder(spark, inbox, 1), read_customers(spark, odd), out, ckpt, hot, 1)
+    from shoplake.plans.chain import PREPARE_ORDERS_SQL
+
+    got = spark.read.schema(prepared_schema(spark)).parquet(out).select(*PREPARED_COLUMNS).drop("processed_at")
+    assert_same_rows(got, odd, f"SELECT * EXCLUDE (processed_at) FROM ({PREPARE_ORDERS_SQL}) p WHERE ordered_at IS NOT NULL")
