@@ -27,6 +27,9 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_SETTING, None)
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            # Reliable checkpoints of this session go to the same shared folder.
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
