@@ -178,7 +178,7 @@ def run_statistics(extract: DataFrame, countries=None, prefix: str = "raw", enti
     valid = is_valid(extract)
     passing = keep & valid & (F.col("status") == COMPLETED)
     cleaned = money.clean(extract, "total_amount")
-    return extract.groupBy(month_key(month_start(F.col("ordered_at")), prefix, entity).alias("partition_key")).agg(
+    grouped = extract.groupBy(month_start(F.col("ordered_at")).alias("_month")).agg(
         F.count(F.lit(1)).alias("rows_extracted"),
         F.count_if(keep).alias("rows_after_country_filter"),
         F.count_if(keep & ~valid).alias("invalid_rows"),
@@ -190,6 +190,8 @@ def run_statistics(extract: DataFrame, countries=None, prefix: str = "raw", enti
         F.min(F.when(keep, F.col("ordered_at"))).alias("first_ordered_at"),
         F.max(F.when(keep, F.col("ordered_at"))).alias("last_ordered_at"),
     )
+    # The key text is formatted once per month, after the aggregation.
+    return grouped.withColumn("partition_key", month_key(F.col("_month"), prefix, entity)).drop("_month")
 
 
 def combine_run_statistics(rows) -> tuple[dict, dict, list[tuple[str, int]]]:
