@@ -157,3 +157,10 @@ def test_lookback_boundaries(spark):
             lookback_filter(joined(spark, rows), dt.date(2026, 12, 31), bad)
     whole = lookback_filter(joined(spark, rows), dt.date(2026, 12, 15), 30, whole_months=True)
     assert sorted(r["order_id"] for r in whole.collect()) == [1, 2, 3]
+
+
+def test_chain_leaves_its_input_unchanged(spark):
+    df = joined(spark)
+    before = (df.columns, sorted(tuple(r) for r in df.collect()))
+    tag_orders(df, PROCESSED_AT).collect()
+    assert (df.columns, sorted(tuple(r) for r in df.collect())) == before
