@@ -80,9 +80,14 @@ class KeyedStateTable:
             if not incoming.isEmpty():
                 self._write(incoming, dynamic=False)
             return
-        touched = incoming.select(self._bucket().alias(BUCKET)).distinct()
+        # The touched key ranges: at most one per range of the table, a
+        # bounded list.  Filtering on them prunes the stored partitions, so
+        # a merge reads and rewrites only the ranges the batch touches.
+        touched = [r[0] for r in incoming.select(self._bucket().alias(BUCKET)).distinct().collect()]
+        if not touched:
+            return
         stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        current = stored.join(touched, on=BUCKET, how="left_semi").select(*self.schema.fieldNames())
+        current = stored.filter(F.col(BUCKET).isin(touched)).select(*self.schema.fieldNames())
         merged = latest_versions(current.unionByName(incoming), self.key)
         staging = f"{self.path}.staging-{uuid.uuid4().hex}"
         merged.withColumn(BUCKET, self._bucket()).write.mode("errorifexists").parquet(staging)

@@ -147,3 +147,20 @@ def test_export_with_hot_keys_split_off(spark, odd, scratch_dir):
 
     got = spark.read.schema(prepared_schema(spark)).parquet(out).select(*PREPARED_COLUMNS).drop("processed_at")
     assert_same_rows(got, odd, f"SELECT * EXCLUDE (processed_at) FROM ({PREPARE_ORDERS_SQL}) p WHERE ordered_at IS NOT NULL")
+
+
+def test_state_merge_reads_only_touched_ranges(spark, scratch_dir):
+    from shoplake.sinks.state import BUCKET, KeyedStateTable
+
+    t = dt.datetime(2026, 1, 1)
+    table = KeyedStateTable(spark, os.path.join(scratch_dir, "state"), ORDERS_SCHEMA, "order_id", "updated_at", 1000)
+    table.initialise(orders(spark, [(i, 1, t, "pending", None, t) for i in range(0, 10_000, 3)]))
+    batch = orders(spark, [(3, 1, t, "completed", None, t + dt.timedelta(days=1)), (20_000, 2, t, "pending", None, None)])
+    stored = spark.read.schema(table._stored_schema()).parquet(table.path)
+    pruned = stored.filter(F.col(BUCKET).isin([0]))
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(key_range" in plan and "(key_range" in plan and "= 0)]" in plan
+    table.merge(batch)
+    got = {r["order_id"]: r["status"] for r in table.read().collect()}
+    assert got[3] == "completed" and got[20_000] == "pending" and got[6] == "pending"
+    assert len(got) == len(range(0, 10_000, 3)) + 1
