@@ -135,3 +135,26 @@ def test_command_line_dry_run(spark, scratch_dir, capsys, monkeypatch):
     assert code == 0 and not os.path.exists(lake)
     assert '"rows_passing": 3' in capsys.readouterr().out
     assert main(["--tables", tables, "--lake", lake, "--days", "0"]) == 1
+
+
+def test_mid_month_cutoff_warns(spark, scratch_dir, caplog):
+    import logging
+
+    tables = small_tables(spark, os.path.join(scratch_dir, "tables"))
+    with caplog.at_level(logging.WARNING, logger="shoplake.plans.export"):
+        export.export_job(spark, tables, os.path.join(scratch_dir, "l1"), as_of=dt.date(2026, 12, 15), dry_run=True)
+    assert "not the first of a month" in caplog.text
+    caplog.clear()
+    with caplog.at_level(logging.WARNING, logger="shoplake.plans.export"):
+        export.export_job(spark, tables, os.path.join(scratch_dir, "l2"), as_of=dt.date(2026, 12, 31), dry_run=True)
+    assert "not the first of a month" not in caplog.text
+
+
+def test_snapshot_write_is_rebalanced_by_month(spark):
+    from shoplake.operators.quality import prepare_orders
+    from shoplake.sinks.parquet import snapshot_rows
+    from tests.rows import PROCESSED_AT, joined
+
+    staged = snapshot_rows(prepare_orders(joined(spark), PROCESSED_AT))
+    plan = staged._jdf.queryExecution().optimizedPlan().toString()
+    assert "RebalancePartitions [year" in plan
