@@ -57,3 +57,21 @@ def test_segments_assign_each_buyer_once(spark, sf001):
         spend.setdefault(r["segment"], []).append(np.log1p(max(float(r["monetary"]), 0.0)))
     means = sorted(np.mean(v) for v in spend.values())
     assert len(means) >= 2 and means[-1] - means[0] > 0.1
+
+
+def test_segments_are_a_k_means_fixed_point(spark, sf01):
+    rows = customers.customer_segments(spark, sf01, k=4).collect()
+    feats = np.array(
+        [
+            [np.log1p(max(r["recency_days"], 0)), np.log1p(r["frequency"]), np.log1p(max(float(r["monetary"]), 0.0))]
+            for r in rows
+        ]
+    )
+    x = (feats - feats.mean(axis=0)) / feats.std(axis=0, ddof=1)
+    labels = np.array([r["segment"] for r in rows])
+    centres = {s: x[labels == s].mean(axis=0) for s in set(labels)}
+    keys = sorted(centres)
+    dist = np.stack([((x - centres[s]) ** 2).sum(axis=1) for s in keys], axis=1)
+    nearest = np.array(keys)[dist.argmin(axis=1)]
+    # Settled centres: (almost) every buyer sits in the segment of its nearest centre.
+    assert (nearest == labels).mean() > 0.99
