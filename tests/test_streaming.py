@@ -164,3 +164,18 @@ def test_state_merge_reads_only_touched_ranges(spark, scratch_dir):
     got = {r["order_id"]: r["status"] for r in table.read().collect()}
     assert got[3] == "completed" and got[20_000] == "pending" and got[6] == "pending"
     assert len(got) == len(range(0, 10_000, 3)) + 1
+
+
+def test_daily_watermark_emits_every_closed_day(spark, odd):
+    got = {r["day"]: (r["revenue"], r["orders"]) for r in jobs.streaming_daily_revenue_watermark(spark, odd).collect()}
+    _, rows = duck_rows(
+        odd,
+        """
+        WITH w AS (SELECT max(ordered_at) - INTERVAL 2 DAY AS wm FROM shop_orders
+                   WHERE status = 'completed' AND ordered_at IS NOT NULL)
+        SELECT CAST(ordered_at AS DATE) AS day, CAST(sum(total_amount) AS DECIMAL(22,2)), count(*)
+        FROM shop_orders, w WHERE status = 'completed' AND ordered_at IS NOT NULL
+        GROUP BY 1, w.wm HAVING CAST(ordered_at AS DATE) + INTERVAL 1 DAY <= w.wm
+        """,
+    )
+    assert got == {r[0]: (r[1], r[2]) for r in rows}
