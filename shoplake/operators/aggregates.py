@@ -17,6 +17,7 @@ from shoplake.operators.filters import completed_filter, country_match
 from shoplake.operators.quality import is_valid
 from shoplake.operators.ranking import global_rank
 from shoplake.schema import COMPLETED, INVALID, VALID, VIP_MIN_AVG_VALUE, VIP_MIN_ORDERS
+from shoplake.workspace import materialize
 
 
 def monthly_revenue(orders: DataFrame) -> DataFrame:
@@ -99,7 +100,9 @@ def vip_filter(values: DataFrame, min_orders: int = VIP_MIN_ORDERS, min_avg: int
 def vip_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every VIP customer with ``customer_rank`` by total value, ties sharing
     a rank and leaving gaps."""
-    vips = vip_filter(customer_value(orders, customers))
+    # One row per VIP customer, read by the rank's planning pass and the
+    # rank itself: computed once.
+    vips = materialize(vip_filter(customer_value(orders, customers)))
     return global_rank(vips, "total_value", "customer_rank").select(
         "customer_id", "full_name", "country", "order_count", "avg_order_value", "total_value", "customer_rank"
     )

@@ -14,6 +14,7 @@ from shoplake.operators.filters import completed_filter
 from shoplake.operators.ranking import better_than, rank_key, rank_plan
 from shoplake.plans import presets
 from shoplake.sources.tables import read_customers, read_orders
+from shoplake.workspace import materialize
 
 MONEY = "decimal(22,2)"
 MICROS_PER_DAY = 86_400_000_000
@@ -134,7 +135,7 @@ def customer_value_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every known customer with completed orders placed in a value decile:
     1 + floor(10 * G / N), G the customers with a strictly larger total."""
     values = aggregates.customer_value(read_orders(spark, tables_dir), read_customers(spark, tables_dir))
-    values = values.filter(F.col("total_value").isNotNull()).select("customer_id", "total_value")
+    values = materialize(values.filter(F.col("total_value").isNotNull()).select("customer_id", "total_value"))
     cuts, extra = rank_plan(values, {"total_value": rank_key("total_value")}, {"n": F.count(F.lit(1))})
     n = extra["n"]
     ranked = better_than(values, "total_value", "_g", descending=True, cuts=cuts["total_value"])
@@ -160,7 +161,7 @@ def rfm_table(spark: SparkSession, tables_dir: str, as_of: dt.date) -> DataFrame
 def rfm_scores(spark: SparkSession, tables_dir: str, as_of: dt.date = presets.AS_OF) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 per buyer: 5 - floor(5B/N),
     B the buyers strictly better on that measure; equal values, equal scores."""
-    table = rfm_table(spark, tables_dir, as_of)
+    table = materialize(rfm_table(spark, tables_dir, as_of))
     keys = {
         "recency_days": rank_key("recency_days", descending=False),
         "frequency": rank_key("frequency"),

@@ -12,6 +12,7 @@ from shoplake.operators import aggregates, timeseries
 from shoplake.operators.filters import completed_filter
 from shoplake.operators.ranking import better_counts, rank_key, rank_plan
 from shoplake.sources.tables import read_customers, read_orders
+from shoplake.workspace import materialize
 
 MONEY = "decimal(22,2)"
 
@@ -168,7 +169,7 @@ def revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     produced exactly once without any join against the buyers.
     """
     orders = _completed(spark, tables_dir).filter(F.col("customer_id").isNotNull() & F.col("total_amount").isNotNull())
-    totals = orders.groupBy("customer_id").agg(F.sum("total_amount").alias("total"))
+    totals = materialize(orders.groupBy("customer_id").agg(F.sum("total_amount").alias("total")))
     cuts, extra = rank_plan(totals, {"total": rank_key("total")}, {"n": F.count(F.lit(1)), "t": F.sum("total")})
     n, t = extra["n"] or 0, extra["t"]
     blocks = better_counts(totals, "total", descending=True, sums=("total",), cuts=cuts["total"])

@@ -46,3 +46,14 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name under the work root for one run."""
     return f"{work_root(spark)}/shoplake/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` once as a reliable checkpoint in the shared folder and
+    return the checkpointed DataFrame.
+
+    Used for small derived tables (one row per customer) that several jobs
+    of one report read: they are then computed once instead of once per
+    reader, and survive the loss of executors."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
