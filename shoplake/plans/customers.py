@@ -27,9 +27,12 @@ def buyer_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _buyer_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct (customer, month index) pairs: the activity of each buyer."""
+    """Distinct (customer, month index) pairs: the activity of each buyer.
+
+    The reports read these pairs twice (for first months and for activity),
+    so they are checkpointed once: one scan of the orders instead of two."""
     orders = buyer_orders(spark, tables_dir)
-    return orders.select("customer_id", month_index(F.col("ordered_at")).alias("m")).distinct()
+    return materialize(orders.select("customer_id", month_index(F.col("ordered_at")).alias("m")).distinct())
 
 
 def _index_to_text(col) -> F.Column:
