@@ -102,3 +102,18 @@ def test_global_rank_matches_brute_force(spark):
     asc = {r["v"]: r["better"] for r in better_counts(df, "v", descending=False, buckets=3).collect()}
     for v, b in asc.items():
         assert b == sum(1 for w in present if w < v)
+
+
+def test_rank_buckets_follow_the_distinct_count(spark, monkeypatch):
+    from shoplake.operators import ranking
+
+    monkeypatch.setattr(ranking, "VALUES_PER_BUCKET", 100)
+    df = spark.range(2000).select((F.col("id") % 700).alias("v"))
+    cuts, _ = ranking.rank_plan(df, {"v": F.col("v")})
+    assert 5 <= len(cuts["v"]) + 1 <= 9
+    ranked = {r["v"]: r["rank"] for r in ranking.global_rank(df, "v", "rank", cuts=cuts["v"]).collect()}
+    counts = {}
+    for v in [i % 700 for i in range(2000)]:
+        counts[v] = counts.get(v, 0) + 1
+    for v, rank in ranked.items():
+        assert rank == 1 + sum(c for w, c in counts.items() if w > v)
