@@ -28,7 +28,12 @@ BUCKET = "key_range"
 
 
 class KeyedStateTable:
-    """Current state per key at ``path``, upserted batch by batch."""
+    """Current state per key at ``path``, upserted batch by batch.
+
+    ``bucket_width`` sets the key range per partition: a merge rewrites every
+    range it touches, so narrower ranges rewrite less per late update but
+    make more partitions.  About 10 million ids per range keeps partitions
+    near a gigabyte for order records."""
 
     def __init__(
         self,
