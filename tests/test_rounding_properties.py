@@ -44,3 +44,17 @@ def test_growth_matches_decimal(spark, pairs):
         else:
             expect = exact_half_up((r["cur"] - r["prev"]) * 100, r["prev"], "0.1")
             assert r["g"] == float(expect)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=60), st.integers(min_value=1, max_value=5))
+def test_better_counts_with_sums_match_brute_force(spark, values, buckets):
+    from shoplake.operators.ranking import better_counts
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id INT, v BIGINT")
+    got = {r["v"]: (r["here"], r["better"], r["v_here"], r["v_better"])
+           for r in better_counts(df, "v", descending=True, sums=("v",), buckets=buckets).collect()}
+    for v in set(values):
+        here = values.count(v)
+        better = [w for w in values if w > v]
+        assert got[v] == (here, len(better), here * v, sum(better) if better else 0)
