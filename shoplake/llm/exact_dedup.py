@@ -38,7 +38,7 @@ def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_colum
         "exact-dedup-shapes",
     )
     # Each refinement keeps the groups of more than one document.
-    lengths = shapes.groupBy("length").count().filter("count > 1").select("length")
+    lengths = stored(shapes.groupBy("length").count().filter("count > 1").select("length"), "exact-dedup-lengths")
     alike = stored(
         shapes.join(lengths, "length", "left_semi").groupBy("length", "start").count().filter("count > 1").drop("count"),
         "exact-dedup-groups",
