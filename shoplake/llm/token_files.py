@@ -16,8 +16,10 @@ Everything is little-endian.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -43,15 +45,27 @@ PACKINGS = ((240, 0), (120, 0), (60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10
             (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60))
 
 
-def _widest(bits: np.ndarray, count: int) -> np.ndarray:
-    """The largest of ``count`` entries of ``bits`` from each position on;
-    positions behind the end count as 0."""
-    reach, result = 1, bits
-    while 2 * reach <= count:
-        result = np.maximum(result, np.concatenate([result[reach:], np.zeros(min(reach, len(bits)), bits.dtype)]))
-        reach *= 2
-    rest = count - reach
-    return np.maximum(result, np.concatenate([result[rest:], np.zeros(min(rest, len(bits)), bits.dtype)])) if rest else result
+def _shifted(values: np.ndarray, places: int) -> np.ndarray:
+    """``values`` from ``places`` on, closed with zeros."""
+    result = np.zeros_like(values)
+    result[:max(0, len(values) - places)] = values[places:]
+    return result
+
+
+def _selectors(bits: np.ndarray) -> np.ndarray:
+    """For each position, the selector that packs most ids from there on,
+    given the bits that each id needs; ids behind the end need none."""
+    widest = {1: bits}
+    while 2 * max(widest) <= PACKINGS[0][0]:
+        reach = max(widest)
+        widest[2 * reach] = np.maximum(widest[reach], _shifted(widest[reach], reach))
+    chosen = np.full(len(bits), 15, np.uint8)
+    for selector in range(14, -1, -1):
+        count, width = PACKINGS[selector]
+        reach = 1 << count.bit_length() - 1
+        most = np.maximum(widest[reach], _shifted(widest[reach], count - reach)) if count > reach else widest[reach]
+        np.putmask(chosen, most <= width, selector)
+    return chosen
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -60,19 +74,15 @@ def pack(ids: np.ndarray) -> bytes:
     wide = np.flatnonzero(ids >> np.uint64(60))
     escapes, ids = ids[wide], ids.copy()
     ids[wide] = 0
-    bits = np.zeros(len(ids), np.uint8)
-    for width in sorted({width for _, width in PACKINGS if width}):
-        bits[(ids >> np.uint64(width)) > 0] = width + 1
-    bits[(bits == 0) & (ids > 0)] = 1
-    selectors = np.full(len(ids), 15, np.uint8)
-    for selector in range(14, -1, -1):
-        count, width = PACKINGS[selector]
-        selectors[_widest(bits, count) <= width] = selector
+    # The exponent of a float is its number of bits.  Close to 2 ** 60 it may
+    # round up, where only the last selector is left anyway.
+    selectors = _selectors(np.frexp(ids.astype(np.float64))[1].astype(np.uint8))
     counts = np.array([count for count, _ in PACKINGS])
     following = (np.arange(len(ids)) + counts[selectors]).tolist()
-    starts, position = [], 0
-    while position < len(ids):
-        starts.append(position)
+    starts, position, size = [], 0, len(ids)
+    add = starts.append
+    while position < size:
+        add(position)
         position = following[position]
     starts = np.array(starts, np.int64)
     chosen = selectors[starts]
@@ -81,8 +91,10 @@ def pack(ids: np.ndarray) -> bytes:
     for selector, (count, width) in enumerate(PACKINGS):
         rows = np.flatnonzero(chosen == selector)
         if width and len(rows):
-            values = padded[starts[rows, None] + np.arange(count)]
-            words[rows] |= np.bitwise_or.reduce(values << (np.arange(count, dtype=np.uint64) * np.uint64(width)), axis=1)
+            word, places = words[rows], starts[rows]
+            for place in range(count):
+                word |= padded[places + place] << np.uint64(place * width)
+            words[rows] = word
     return b"".join([
         struct.pack("<3I", len(ids), len(words), len(wide)),
         words.astype("<u8").tobytes(), wide.astype("<u4").tobytes(), escapes.astype("<u8").tobytes(),
@@ -178,13 +190,24 @@ def read_file(uri: str) -> Iterator[tuple[int, np.ndarray]]:
             held = ids[size:]
 
 
+class _Words(dict):
+    """Ids of words behind a single space, found out when first asked for."""
+
+    def __init__(self, encode):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = self.encode(" " + word)
+        return found
+
+
 class PieceEncoder:
     """Encodes texts with the tokenizers library, asking it once for each
     distinct piece that the vocabulary's own split pattern cuts."""
 
     SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE_SPACE}\p{{L}}\p{{N}}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
     # A space that may belong to a longer run of white space.
-    RUN = regex.compile(f" (?:[{WHITE_SPACE}]|$)")
+    RUN = re.compile(f" (?:[{WHITE_SPACE}]|$)")
     REMEMBERED = 400_000
 
     def __init__(self, definition: str):
@@ -192,17 +215,24 @@ class PieceEncoder:
         self.tokenize = tokenizer.model.tokenize
         self.symbols = dict(enumerate(byte_symbols()))
         self.special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
-        self.find_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
+        self.find_special = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.words = _Words(self.pieces_ids)
+
+    def piece_ids(self, piece: str) -> bytes:
+        tokens = self.tokenize(piece.encode().decode("latin-1").translate(self.symbols))
+        return array("I", [token.id for token in tokens]).tobytes()
 
     def pieces_ids(self, text: str) -> bytes:
+        if text[1:].isalpha() and text[0] == " ":
+            return self.piece_ids(text)
         parts = []
         for piece in self.SPLIT.findall(text):
             found = self.pieces.get(piece)
             if found is None:
-                tokens = self.tokenize(piece.encode().decode("latin-1").translate(self.symbols))
-                found = self.pieces[piece] = np.array([token.id for token in tokens], np.uint32).tobytes()
+                found = self.pieces[piece] = self.words.get(piece[1:]) if piece[0] == " " else None
+            if found is None:
+                found = self.pieces[piece] = self.piece_ids(piece)
             parts.append(found)
         return b"".join(parts)
 
@@ -215,10 +245,7 @@ class PieceEncoder:
             return self.pieces_ids(text)
         # Between single spaces, words encode independently of each other.
         first, *words = text.split(" ")
-        known = self.words
-        for word in set(words).difference(known):
-            known[word] = self.pieces_ids(" " + word)
-        return b"".join([self.pieces_ids(first), *[known[word] for word in words]])
+        return self.pieces_ids(first) + b"".join(map(self.words.__getitem__, words)) if text else b""
 
     def encode(self, text: str) -> np.ndarray:
         parts, start = [], 0
