@@ -16,12 +16,12 @@ _WS_CLASS = "[ \\t\\n\\r]"
 
 def is_blank(name: Column) -> Column:
     """Non-empty and made of white space only."""
-    return (F.length(name) > 0) & name.rlike(f"^{_WS_CLASS}+$")
+    return (F.length(name) > 0) & name.rlike(f"^{_WS_CLASS}+\\z")
 
 
 def is_padded(name: Column) -> Column:
     """Not blank, but starts or ends with white space."""
-    return ~is_blank(name) & name.rlike(f"^{_WS_CLASS}|{_WS_CLASS}$")
+    return ~is_blank(name) & name.rlike(f"^{_WS_CLASS}|{_WS_CLASS}\\z")
 
 
 def has_double_space(name: Column) -> Column:
@@ -46,14 +46,11 @@ def is_not_nfc(name: Column) -> Column:
     """Differs from its Unicode NFC form.
 
     Spark has no Unicode normalisation function, so the check is a vectorised
-    (Arrow-batched) pandas UDF.  Only names holding a character outside the
-    Latin-1 range can fail it, so the UDF runs on those rows alone; the
-    pre-check stays a JVM-side regex.
+    (Arrow-batched) pandas UDF, which Spark evaluates on every name.
     """
-    needs_check = name.rlike("[^\\x00-\\xff]")
-    return F.when(needs_check, ~_is_nfc(name)).otherwise(F.lit(False))
+    return F.coalesce(~_is_nfc(name), F.lit(False))
 
 
 def is_two_letter_code(value: Column) -> Column:
     """Exactly two ASCII upper-case letters."""
-    return value.rlike("^[A-Z]{2}$")
+    return value.rlike(r"^[A-Z]{2}\z")

@@ -113,9 +113,12 @@ def inter_order_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customers_without_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customers that appear in no order of any status."""
+    """Customers that appear in no order of any status.
+
+    The ids are reduced before the join, so an account with very many orders
+    is one row of it."""
     customers = read_customers(spark, tables_dir)
-    ids = read_orders(spark, tables_dir).select("customer_id").filter(F.col("customer_id").isNotNull())
+    ids = read_orders(spark, tables_dir).select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
     return customers.join(ids, on="customer_id", how="left_anti")
 
 

@@ -286,7 +286,7 @@ def series_statistics(spark: SparkSession, source: DataFrame, runs: list) -> dic
 
 
 def replay_runs(
-    spark: SparkSession, tables_dir: str, lakes_root: str, skip_superseded: bool = True
+    spark: SparkSession, tables_dir: str, lakes_root: str
 ) -> list[tuple[int, str, str]]:
     """Apply every scheduled run of ``export_runs`` in ``run_id`` order, each
     against the lake of its environment under ``lakes_root``.
@@ -297,11 +297,7 @@ def replay_runs(
     rows to write replaces its months, in order, from the joined rows after
     the earliest cutoff of a writing run, persisted for the series.
 
-    With ``skip_superseded`` a run does not write the months that a later
-    run of the same environment replaces anyway.  Nothing reads a lake
-    between the runs of a replay, so the final lakes are the same, and a
-    series of daily runs with overlapping lookbacks writes each month about
-    once instead of once per run.  Returns ``(run_id, env, outcome)``.
+    Returns ``(run_id, env, outcome)``.
     """
     runs = read_export_runs(spark, tables_dir).orderBy("run_id").collect()
     valid = [r for r in runs if r["days_back"] > 0]
@@ -318,12 +314,9 @@ def replay_runs(
     source = joined.filter(F.col("ordered_at") >= ntz_literal(first_write)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         plans = {}
-        last_writer: dict[tuple[str, str], int] = {}
         for r in valid:
             if not r["dry_run"]:
                 plans[r["run_id"]] = aggregates.combine_run_statistics(stats[r["run_id"]])
-                for key, _ in plans[r["run_id"]][2]:
-                    last_writer[(r["env"], key)] = r["run_id"]
         for r in runs:
             if r["days_back"] <= 0:
                 outcomes.append((r["run_id"], r["env"], "rejected"))
@@ -334,16 +327,8 @@ def replay_runs(
             if r["dry_run"] or not keys:
                 outcomes.append((r["run_id"], r["env"], "dry run" if r["dry_run"] else "nothing written"))
                 continue
-            months = [k for k, _ in keys]
-            if skip_superseded:
-                months = [k for k in months if last_writer[(r["env"], k)] == r["run_id"]]
-                if not months:
-                    outcomes.append((r["run_id"], r["env"], "superseded"))
-                    continue
             extract = lookback_filter(source, r["as_of"], r["days_back"])
             prepared = prepare_orders(extract, r["processed_at"].astimezone(dt.timezone.utc), r["countries"])
-            if skip_superseded and len(months) < len(keys):
-                prepared = prepared.filter(month_key(month_start(F.col("ordered_at"))).isin(months))
             commit_monthly_snapshots(prepared.select(*PREPARED_COLUMNS), f"{lakes_root}/{r['env']}")
             outcomes.append((r["run_id"], r["env"], "written"))
     finally:
@@ -351,13 +336,13 @@ def replay_runs(
     return outcomes
 
 
-def export_run_series(spark: SparkSession, tables_dir: str, skip_superseded: bool = True) -> DataFrame:
+def export_run_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the scheduled runs against one lake per env; report, per env
     and monthly key, the processing time of the run that last wrote it and
     the rows it holds."""
     lakes = new_run_dir(spark, "export_run_series")
     envs = [r["env"] for r in read_export_runs(spark, tables_dir).select("env").distinct().collect()]
-    replay_runs(spark, tables_dir, lakes, skip_superseded)
+    replay_runs(spark, tables_dir, lakes)
     frames = []
     for env in sorted(envs):
         rows = lake_rows(spark, f"{lakes}/{env}")

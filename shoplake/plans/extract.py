@@ -52,8 +52,8 @@ def recent_orders(
     Cutoff: midnight of ``as_of`` minus ``days_back`` days, inclusive, no upper
     bound.  ``days_back`` of 0 or less raises; an empty result only warns.
     """
-    extract = extract_orders(read_orders(spark, tables_dir), read_customers(spark, tables_dir), as_of, days_back)
-    return warn_if_empty(extract, "recent_orders").orderBy(F.col("ordered_at").desc(), F.col("order_id"))
+    recent = warn_if_empty(lookback_filter(read_orders(spark, tables_dir), as_of, days_back), "recent_orders")
+    return join_customers(recent, read_customers(spark, tables_dir)).orderBy(F.col("ordered_at").desc(), F.col("order_id"))
 
 
 def orders_with_customers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -260,11 +260,14 @@ def order_volume_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days whose orders placed (all statuses, repeated rows counted) fall
     below a fifth of the average of the seven calendar days before, while
     that average is at least five orders a day: the trace an outage of the
-    order extract leaves.  The window runs over one row per calendar day."""
+    order extract leaves.  Days without any order count as zero, so a total
+    outage shows too.  The window runs over one row per calendar day."""
     from pyspark.sql import Window
 
     orders = read_orders(spark, tables_dir).filter(F.col("ordered_at").isNotNull())
     daily = orders.groupBy(F.to_date("ordered_at").alias("day")).agg(F.count(F.lit(1)).alias("orders"))
+    calendar = daily.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    daily = calendar.join(daily, "day", "left").select("day", F.coalesce("orders", F.lit(0)).alias("orders"))
     day_number = F.datediff(F.col("day"), F.lit("1970-01-01").cast("date"))
     before = Window.orderBy(day_number).rangeBetween(-7, -1)
     scored = daily.withColumn("trailing_7d_avg", F.coalesce(F.sum("orders").over(before), F.lit(0)).cast("double") / 7.0)
@@ -283,8 +286,10 @@ SELECT from_status, to_status, count(*) AS transitions FROM s WHERE n > 1 GROUP
 """
 
 ORDER_VOLUME_DROPS_SQL = """
-WITH d AS (SELECT CAST(ordered_at AS DATE) AS day, count(*) AS orders FROM shop_orders
-           WHERE ordered_at IS NOT NULL GROUP BY 1),
+WITH found AS (SELECT CAST(ordered_at AS DATE) AS day, count(*) AS orders FROM shop_orders
+               WHERE ordered_at IS NOT NULL GROUP BY 1),
+calendar AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM found),
+d AS (SELECT day, coalesce(orders, 0) AS orders FROM calendar LEFT JOIN found USING (day)),
 t AS (SELECT day, orders,
              CAST(coalesce(sum(orders) OVER (ORDER BY day RANGE BETWEEN INTERVAL 7 DAY PRECEDING
                                              AND INTERVAL 1 DAY PRECEDING), 0) AS DOUBLE) / 7.0 AS trailing_7d_avg

@@ -20,3 +20,15 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging data)."""
     fs, hpath = _fs(spark, path)
     fs.delete(hpath, True)
+
+
+def unmarked_folders(spark: SparkSession, pattern: str, mark: str) -> list[str]:
+    """Completely written folders that match ``pattern`` and lack ``mark``."""
+    fs, hpath = _fs(spark, pattern)
+    found = [str(status.getPath()) for status in fs.globStatus(hpath) or []]
+    return sorted(f for f in found if path_exists(spark, f"{f}/_SUCCESS") and not path_exists(spark, f"{f}/{mark}"))
+
+
+def mark_folder(spark: SparkSession, path: str, mark: str) -> None:
+    fs, hpath = _fs(spark, f"{path}/{mark}")
+    fs.create(hpath).close()

@@ -9,8 +9,8 @@ are read and rewritten (dynamic partition overwrite).
 A merge is idempotent: newer wins, equal versions are equal rows, so
 repeating a batch (a replay after a restart) leaves the table unchanged.
 The merged ranges are first written to a staging folder, which cuts the
-lineage between reading and replacing the same ranges; the staging folder is
-removed after the swap.
+lineage between reading and replacing the same ranges.  The staging folder is
+removed after the swap; if that fails, the next merge finishes it first.
 """
 
 from __future__ import annotations
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.operators.versions import latest_versions
-from shoplake.sinks.fs import path_exists, remove_own_folder
+from shoplake.sinks.fs import mark_folder, path_exists, remove_own_folder, unmarked_folders
 
 BUCKET = "key_range"
+DONE_MARK = "_SWAPPED_IN"
 
 
 class KeyedStateTable:
@@ -81,6 +82,7 @@ class KeyedStateTable:
         """Upsert ``batch``: new keys are inserted, a stored key is replaced
         only by a strictly newer version, other rows stay."""
         incoming = latest_versions(batch.select(*self.schema.fieldNames()), self.key)
+        self._finish_interrupted()
         if not self.exists():
             if not incoming.isEmpty():
                 self._write(incoming, dynamic=False)
@@ -96,9 +98,18 @@ class KeyedStateTable:
         merged = latest_versions(current.unionByName(incoming), self.key)
         staging = f"{self.path}.staging-{uuid.uuid4().hex}"
         merged.withColumn(BUCKET, self._bucket()).write.mode("errorifexists").parquet(staging)
-        try:
-            staged = self.spark.read.schema(self._stored_schema()).parquet(staging)
-            if not staged.isEmpty():
-                self._write(staged.drop(BUCKET), dynamic=True)
-        finally:
-            remove_own_folder(self.spark, staging)
+        self._swap_in(staging)
+        remove_own_folder(self.spark, staging)
+
+    def _swap_in(self, staging: str) -> None:
+        staged = self.spark.read.schema(self._stored_schema()).parquet(staging)
+        if not staged.isEmpty():
+            self._write(staged.drop(BUCKET), dynamic=True)
+
+    def _finish_interrupted(self) -> None:
+        """Swap in the ranges of a merge that failed between removing the old
+        ones and moving in the new.  Its staging folder, then their only copy,
+        is kept and marked as done."""
+        for staging in unmarked_folders(self.spark, f"{self.path}.staging-*", DONE_MARK):
+            self._swap_in(staging)
+            mark_folder(self.spark, staging, DONE_MARK)

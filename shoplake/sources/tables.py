@@ -36,13 +36,14 @@ def read_export_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "export_runs", EXPORT_RUNS_SCHEMA)
 
 
-def stream_orders(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """``shop_orders`` as a file stream: every file under the table's folder
-    pattern becomes input once, tracked by the query's checkpoint."""
-    reader = spark.readStream.schema(ORDERS_SCHEMA).option("pathGlobFilter", "shop_orders.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+def stream_orders(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """``shop_orders`` as a file stream, whether the table is one file or a
+    folder of part files: each file becomes input once, tracked by the query's
+    checkpoint, and a batch takes at most ``max_files_per_trigger`` of them.
+
+    File streams take a single file only through a pattern, hence the one
+    that matches just the table's name."""
+    return stream_orders_folder(spark, table_path(tables_dir, "shop_orders")[:-1] + "[t]", max_files_per_trigger)
 
 
 def stream_orders_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -29,14 +29,16 @@ def d(value) -> Decimal | None:
 
 
 def sample_rows():
-    """Five joined orders: two valid completed, one pending with no amount,
-    one cancelled, one completed with a negative amount."""
+    """One joined order for each outcome of validation, over three months:
+    three valid ones, of which one was refunded, then one without a name, one
+    with a negative amount and one with an unknown status."""
     return [
-        (1, 10, "Anna A", "PL", dt.datetime(2026, 5, 1), "completed", d(1200)),
-        (2, 10, "Anna A", "PL", dt.datetime(2026, 5, 15), "completed", d(50)),
-        (3, 11, "Ben B", "DE", dt.datetime(2026, 6, 1), "pending", None),
-        (4, 12, "Cleo C", "PL", dt.datetime(2026, 6, 10), "cancelled", d(300)),
-        (5, 13, "Dan D", "FR", dt.datetime(2026, 7, 1), "completed", d(-20)),
+        (21, 501, "Ida Moss", "SE", dt.datetime(2025, 2, 3, 8, 15), "completed", d(640)),
+        (22, 502, "Joel Katz", "AT", dt.datetime(2025, 2, 17), "completed", d(99.5)),
+        (23, 503, "Lu Wen", "SE", dt.datetime(2025, 3, 9), "refunded", d(1000)),
+        (24, 504, "", "AT", dt.datetime(2025, 3, 30), "completed", d(210)),
+        (25, 505, "Mara Olsen", "NO", dt.datetime(2025, 4, 22), "completed", d(-7.25)),
+        (26, 506, "Nils Berg", "NO", dt.datetime(2025, 4, 23), "shipped", d(450)),
     ]
 
 

@@ -33,29 +33,30 @@ def test_sample_in_job_order(spark):
     tagged = tag_orders(joined(spark), PROCESSED_AT)
     got = by_id(tagged, "validation_status", "total_amount", "order_size_label", "is_high_value")
     assert got == {
-        1: ("OK", d(1200), "XL", True),
-        2: ("OK", d(50), "S", False),
-        3: ("INVALID", d(0), "S", False),
-        4: ("OK", d(300), "M", False),
-        5: ("INVALID", d(0), "S", False),
+        21: ("OK", d(640), "L", True),
+        22: ("OK", d(99.5), "S", False),
+        23: ("OK", d(1000), "XL", True),
+        24: ("INVALID", d(210), "M", False),
+        25: ("INVALID", d(0), "S", False),
+        26: ("INVALID", d(450), "M", False),
     }
-    assert sorted(by_id(prepare_orders(joined(spark), PROCESSED_AT), "order_id")) == [1, 2]
+    assert sorted(by_id(prepare_orders(joined(spark), PROCESSED_AT), "order_id")) == [21, 22]
 
 
 def test_cleaning_before_validation_keeps_bad_amounts_as_zero(spark):
     chained = valid_completed_filter(validate_orders(clean_amounts(joined(spark))))
-    assert sorted(by_id(chained, "order_id")) == [1, 2, 5]
+    assert sorted(by_id(chained, "order_id")) == [21, 22, 25]
 
 
 def test_summary_covers_every_row(spark):
     tagged = tag_orders(joined(spark), PROCESSED_AT)
     row = aggregates.order_summary(tagged).first()
-    assert row["total_rows"] == 5
-    assert row["total_revenue"] == Decimal("1550.00")
-    assert (row["valid_rows"], row["invalid_rows"]) == (3, 2)
-    assert row["countries"] == ["DE", "FR", "PL"]
-    assert row["first_ordered_at"] == dt.datetime(2026, 5, 1)
-    assert row["last_ordered_at"] == dt.datetime(2026, 7, 1)
+    assert row["total_rows"] == 6
+    assert row["total_revenue"] == Decimal("2399.50")
+    assert (row["valid_rows"], row["invalid_rows"]) == (3, 3)
+    assert row["countries"] == ["AT", "NO", "SE"]
+    assert row["first_ordered_at"] == dt.datetime(2025, 2, 3, 8, 15)
+    assert row["last_ordered_at"] == dt.datetime(2025, 4, 23)
 
 
 def test_summary_of_empty_input(spark):
@@ -75,12 +76,12 @@ def test_required_columns_named_and_extras_kept(spark):
 
 
 def test_country_filter_exact_and_empty_lists(spark):
-    rows = sample_rows() + [(6, 14, "Eve E", "pl", dt.datetime(2026, 5, 2), "completed", d(10)),
-                            (7, 15, "Fay F", None, dt.datetime(2026, 5, 3), "completed", d(10))]
+    rows = sample_rows() + [(31, 507, "Olu Ade", "se", None, "completed", d(3)),
+                            (32, 508, "Pia Roth", None, None, "completed", d(3))]
     df = joined(spark, rows)
-    assert country_filter(df, ["PL"]).count() == 3
-    assert country_filter(df, []).count() == 7
-    assert country_filter(df, None).count() == 7
+    assert country_filter(df, ["SE"]).count() == 2
+    assert country_filter(df, []).count() == 8
+    assert country_filter(df, None).count() == 8
     assert country_filter(df, [None]).count() == 0
 
 

@@ -114,14 +114,6 @@ def test_replay_of_scheduled_runs(spark, scratch_dir):
     assert got == [("dev", "2027/mo", 1), ("prod", "2026/mo", 1), ("prod", "2026/mo", 2), ("prod", "2027/mo", 1)]
 
 
-def test_skipping_superseded_months_gives_the_same_lakes(spark, sf001):
-    def final(skip):
-        rows = export.export_run_series(spark, sf001, skip_superseded=skip).collect()
-        return sorted((r["env"], r["partition_key"], r["processed_at"], r["rows"]) for r in rows)
-
-    assert final(True) == final(False)
-
-
 def test_command_line_dry_run(spark, scratch_dir, capsys, monkeypatch):
     import shoplake.__main__ as cli
     from shoplake.__main__ import main

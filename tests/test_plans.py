@@ -42,7 +42,8 @@ def test_recommended_settings_size_shuffles():
 
     settings = recommended_settings(input_bytes=100 * 2**40)
     assert settings["spark.sql.adaptive.skewJoin.enabled"] == "true"
-    assert int(settings["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
+    assert settings["spark.sql.shuffle.partitions"] == "20000"
+    assert recommended_settings(input_bytes=2**40)["spark.sql.shuffle.partitions"] == str(2**40 // 2**27)
 
 
 def test_checked_broadcast_follows_the_size_estimate(spark, sf001):

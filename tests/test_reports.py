@@ -20,16 +20,17 @@ def order_rows(specs):
     return [(i, c, t, s, d(a), t) for i, c, t, s, a in specs]
 
 
-def test_monthly_report_on_the_sample(spark):
+def test_monthly_report_counts_completed_orders_only(spark):
     specs = [
-        (1, 10, dt.datetime(2026, 5, 1), "completed", 1200),
-        (2, 10, dt.datetime(2026, 5, 15), "completed", 50),
-        (3, 11, dt.datetime(2026, 6, 1), "pending", None),
-        (4, 12, dt.datetime(2026, 6, 10), "cancelled", 300),
-        (5, 13, dt.datetime(2026, 7, 1), "completed", -20),
+        (1, 7, dt.datetime(2025, 9, 3), "completed", 80),
+        (2, 8, dt.datetime(2025, 9, 21), "refunded", 999),
+        (3, 7, dt.datetime(2025, 11, 11), "completed", 100),
+        (4, 9, dt.datetime(2025, 12, 1), "completed", None),
     ]
     rows = aggregates.monthly_revenue_report(orders(spark, order_rows(specs))).collect()
-    assert [tuple(r) for r in rows] == [("2026-05", Decimal("1250.00"), 2, None), ("2026-07", Decimal("-20.00"), 1, -101.6)]
+    assert [tuple(r) for r in rows] == [
+        ("2025-09", Decimal("80.00"), 1, None), ("2025-11", Decimal("100.00"), 1, 25.0), ("2025-12", None, 1, None)
+    ]
 
 
 def test_growth_spans_gaps_and_null_month_last(spark):

@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from shoplake.plans.export import prepared_schema
@@ -171,11 +173,54 @@ def test_daily_watermark_emits_every_closed_day(spark, odd):
     _, rows = duck_rows(
         odd,
         """
-        WITH w AS (SELECT max(ordered_at) - INTERVAL 2 DAY AS wm FROM shop_orders
-                   WHERE status = 'completed' AND ordered_at IS NOT NULL)
+        WITH shop_orders AS (SELECT * FROM main.shop_orders
+                             WHERE ordered_at <= coalesce(updated_at + INTERVAL 1 DAY, localtimestamp)),
+        w AS (SELECT max(ordered_at) - INTERVAL 2 DAY AS wm FROM shop_orders WHERE status = 'completed')
         SELECT CAST(ordered_at AS DATE) AS day, CAST(sum(total_amount) AS DECIMAL(22,2)), count(*)
         FROM shop_orders, w WHERE status = 'completed' AND ordered_at IS NOT NULL
         GROUP BY 1, w.wm HAVING CAST(ordered_at AS DATE) + INTERVAL 1 DAY <= w.wm
         """,
     )
     assert got == {r[0]: (r[1], r[2]) for r in rows}
+
+
+def test_a_future_date_closes_no_day(spark, scratch_dir):
+    inbox = os.path.join(scratch_dir, "inbox")
+    day = lambda n: dt.datetime(2025, 3, n, 9)
+    batches = [[(1, day(1), day(1)), (2, dt.datetime(2031, 1, 1), day(1))], [(3, day(1), day(2)), (4, day(2), day(2))], [(5, day(9), day(9))]]
+    for batch in batches:
+        rows = [(number, 1, placed, "completed", None, written) for number, placed, written in batch]
+        orders(spark, rows).coalesce(1).write.mode("append").parquet(inbox)
+    out, checkpoint = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "checkpoint")
+    jobs.run_daily_revenue_watermark(stream_orders_folder(spark, inbox, 1), out, checkpoint)
+    assert {r["day"].day: r["orders"] for r in spark.read.parquet(out).collect()} == {1: 2, 2: 1}
+
+
+def test_streams_read_a_table_of_part_files(spark, sf001, scratch_dir):
+    read_orders(spark, sf001).repartition(3).write.parquet(os.path.join(scratch_dir, "shop_orders.parquet"))
+    whole, parts = (sorted(map(tuple, jobs.streaming_monthly_revenue(spark, folder).collect()), key=str) for folder in (sf001, scratch_dir))
+    assert whole == parts and whole
+
+
+def test_state_survives_a_failed_swap(spark, scratch_dir, monkeypatch):
+    from shoplake.sinks.state import KeyedStateTable
+
+    t = dt.datetime(2026, 1, 1)
+    table = KeyedStateTable(spark, os.path.join(scratch_dir, "state"), ORDERS_SCHEMA, "order_id", "updated_at", 10)
+    table.initialise(orders(spark, [(i, 1, t, "pending", None, t) for i in range(30)]))
+    batch = orders(spark, [(3, 1, t, "completed", None, t + dt.timedelta(days=1))])
+
+    def fail(rows, dynamic):
+        # What is left when the old range is gone and the new one not yet in.
+        table_rows = table.read().filter("order_id >= 10").collect()
+        monkeypatch.undo()
+        table.initialise(orders(spark, [tuple(r) for r in table_rows]))
+        raise OSError("swap failed")
+
+    monkeypatch.setattr(table, "_write", fail)
+    with pytest.raises(OSError):
+        table.merge(batch)
+    assert table.read().count() == 20
+    table.merge(batch)
+    got = {r["order_id"]: r["status"] for r in table.read().collect()}
+    assert len(got) == 30 and got[3] == "completed"
