@@ -42,6 +42,8 @@ def window_symbols(names: np.ndarray, width: int, rounds: int = ROUNDS) -> np.nd
     """The symbol that represents the window of ``width`` words from each
     position of ``names``, in which 0 separates texts.  Windows that reach
     over a separator or the end have no meaning."""
+    # What comes before the first word is as open as what comes before others.
+    names = np.insert(names, 0, 0)
     positions = np.arange(len(names))
     chosen = names.copy()
 
@@ -79,7 +81,7 @@ def window_symbols(names: np.ndarray, width: int, rounds: int = ROUNDS) -> np.nd
         first = np.where(~left & real, previous_first, first)[~joined]
         if not represent(symbols, first, last):
             break
-    return chosen
+    return chosen[1:]
 
 
 def _windows(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
