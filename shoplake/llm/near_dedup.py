@@ -9,9 +9,13 @@ a few table rows.
 Signatures are cut into bands.  Documents that share a band are compared with
 the band's first document, candidates that the signatures leave plausible are
 confirmed on the full shingle sets, and links are followed to components.
-Only where a band then still holds documents of different components are the
-documents outside its main component compared with the others, so a large
-group of copies never becomes all its pairs.
+Where a band then still holds documents of different components, they may be
+thousands that resemble each other without reaching the threshold.  Signatures
+can't tell these apart, but two sets that reach it must share one of their
+rarest shingles, with enough others behind it in order of rarity.  So documents
+of such bands are grouped by those, and in each group the ones outside its main
+component are paired with the others that leave the threshold possible: a large
+group of copies, or of texts on one pattern, never becomes all its pairs.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ CIRCLE = 1 << 20
 MOST_COORDINATES = 192
 # Chance that a pair exactly at the threshold shares no band.
 MISSED = 1e-6
+# Shingles are counted by the first bits of their hash, to tell the common ones.
+COUNTED_BITS = 20
 
 
 def band_shape(threshold: float) -> tuple[int, int]:
@@ -166,6 +172,73 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, threshold: float)
     )
 
 
+def _shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
+    """How many shingles of all ``texts`` start with each ``COUNTED_BITS`` bits.
+
+    The table has a fixed size.  What a large share of the texts contains
+    stands out in it at any size of the corpus."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTED_BITS, np.int64)
+        for part in text_slices(batches):
+            for shingles in shingle_sets(part.column("text"), width):
+                np.add.at(counts, _counted_place(shingles), 1)
+        places = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts[places])], names=["place", "n"])
+
+    found = texts.mapInArrow(counted, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    counts[found.column("place").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
+def _counted_place(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
+
+
+def _rare_shingles(texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """``id, shingle, size, left`` for the rarest shingles of each text, so many
+    that two texts which reach the threshold have one of them in common.
+
+    All texts order their shingles alike, by count and then by hash; ``left``
+    is how many of the ``size`` shingles come from this one on.  A set of ``n``
+    shares at least ``threshold * n`` with its partner, so the first of these
+    in that order lies among the ``n - threshold * n + 1`` first of both."""
+    counts = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts, width))
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            rows, found, sizes, left = [], [], [], []
+            for row, shingles in enumerate(shingle_sets(part.column("text"), width)):
+                size = len(shingles)
+                often = counts.value[_counted_place(shingles)]
+                first = np.lexsort((shingles, often))[:size - math.ceil((threshold - 1e-9) * size) + 1]
+                # A count of one is a shingle that no other text has.
+                places = np.flatnonzero(often[first] > 1)
+                found.append(shingles[first[places]].view(np.int64))
+                left.append(size - places)
+                rows.append(np.full(len(places), row))
+                sizes.append(np.full(len(places), size))
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id").take(pa.array(np.concatenate(rows))), *(pa.array(np.concatenate(x)) for x in (found, sizes, left))],
+                    names=["id", "shingle", "size", "left"],
+                )
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(rare, f"id {kind}, shingle long, size long, left long")
+
+
+def _several_components(groups: DataFrame, key: str) -> DataFrame:
+    """``key, main`` for the groups that hold several components, where
+    ``main`` is the one with the most members there."""
+    return (
+        groups.groupBy(key, "component").count()
+        .groupBy(key).agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
+        .filter("components > 1").select(key, "main")
+    )
+
+
 def near_duplicates(
     documents: DataFrame, width: int = 5, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -214,34 +287,33 @@ def near_duplicates(
     links = stored(_confirmed(pairs, candidates, width, threshold), "near-links")
     found = connected_components(links)
 
-    # Bands that still hold several components.
+    # Documents of bands that still hold several components.
     grouped = stored(
         shared.select("id", "band").join(found, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component")),
         "near-groups",
     )
-    sizes = grouped.groupBy("band", "component").count()
-    mixed = stored(
-        sizes.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
-        .filter("components > 1").select("band", "main"),
-        "near-mixed-bands",
+    open_ids = stored(
+        grouped.join(_several_components(grouped, "band"), "band").select("id", "component").distinct(), "near-open-documents"
+    )
+    rest = stored(texts.join(open_ids, "id", "left_semi").dropDuplicates(["id"]), "near-texts")
+    alike = stored(_rare_shingles(rest, width, threshold).join(open_ids, "id"), "near-rare-shingles")
+    held = alike.join(stored(_several_components(alike, "shingle"), "near-mixed-shingles"), "shingle")
+    outside = held.filter("component <> main").select(
+        "shingle", F.col("id").alias("b"), F.col("component").alias("other"), F.col("size").alias("size_b"), F.col("left").alias("left_b")
     )
-    held = grouped.join(mixed, "band")
-    outside = held.filter("component <> main").select("band", F.col("id").alias("b"), F.col("component").alias("other"))
+    # At the first shingle that two sets share, both must have enough left.
+    needed = (threshold / (1 + threshold) - 1e-9) * (F.col("size") + F.col("size_b"))
     crossing = (
-        held.join(outside, "band")
-        .filter("component <> other")
+        held.join(outside, "shingle")
+        .filter((F.col("component") != F.col("other")) & (F.least("left", "left_b") >= needed))
         .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
         .distinct()
         .join(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
     crossing = stored(_plausible(crossing, sides, threshold, bands * rows), "near-pairs")
-    if not crossing.isEmpty():
-        rest = texts.join(
-            crossing.select(F.col("a").alias("id")).unionByName(crossing.select(F.col("b").alias("id"))).distinct(), "id", "left_semi"
-        ).dropDuplicates(["id"])
-        more = stored(_confirmed(crossing, stored(rest, "near-texts"), width, threshold), "near-links")
-        if not more.isEmpty():
-            found = connected_components(links.unionByName(more))
+    more = stored(_confirmed(crossing, rest, width, threshold), "near-links")
+    if not more.isEmpty():
+        found = connected_components(links.unionByName(more))
     return (
         members.join(found.select(F.col("id").alias("class"), "component"), "class", "left")
         .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "class").alias("component_id"))

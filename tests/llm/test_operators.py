@@ -42,6 +42,28 @@ def test_near_copies(spark):
     assert rows[1][0] == 196 and rows[2][0] == 0 and rows[6][0] == 1
 
 
+def test_near_copies_among_texts_on_one_pattern(spark):
+    """Most texts resemble all others without reaching the threshold."""
+    chance = random.Random(4)
+    pattern = prose(5, 120).split()
+    texts = []
+    for number in range(240):
+        words = (texts[chance.randrange(number)].split() if number % 5 == 4 else pattern).copy()
+        for _ in range(chance.randint(0, 3) if number % 5 == 4 else 7):
+            words[chance.randrange(len(words))] = f"w{chance.randrange(400)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(words[i:i + 3]) for i in range(len(words) - 2)} for words in map(str.split, texts)]
+    smallest = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and smallest[a] != smallest[b]:
+                low, high = sorted((smallest[a], smallest[b]))
+                smallest = [low if x == high else x for x in smallest]
+    found = near_dedup.near_duplicates(table(spark, texts), width=3, threshold=0.85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: c + 1 for i, c in enumerate(smallest, 1)}
+    assert 100 < len(set(smallest)) < 230
+
+
 def test_components_follow_long_paths(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (5, 5), (100, 101)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
