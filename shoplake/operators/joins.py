@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.filters import completed_filter
 from shoplake.schema import EXTRACT_COLUMNS
+from shoplake.workspace import materialize
 
 
 def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -78,15 +79,23 @@ def checked_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Da
 def heavy_customer_ids(orders: DataFrame, share: float = 0.01) -> list[int]:
     """Customer ids holding at least ``share`` of the order rows.
 
-    Exact counts from a partially aggregated ``groupBy``; at most
+    Exact counts from a partially aggregated ``groupBy``, computed once; at most
     ``1 / share`` ids qualify, so the list collected to the driver is bounded.
     """
     named = orders.filter(F.col("customer_id").isNotNull())
-    counts = named.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(named.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 0
     return [r["customer_id"] for r in counts.filter(F.col("n") >= F.lit(share * total)).collect()]
 
 
+def hot_ids_for_stream(history: DataFrame, customers: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> list[int]:
+    """The ids that :func:`stream_orders_with_customers` should split off.  The
+    order ``history`` is counted only if the customer table is too large to be
+    broadcast; below that size no order is shuffled and none is split off."""
+    attrs = customers.select("customer_id", "full_name", "country")
+    return [] if estimated_bytes(attrs) <= max_bytes else heavy_customer_ids(history)
+
+
 def stream_orders_with_customers(
     orders: DataFrame,
     customers: DataFrame,
@@ -99,7 +108,7 @@ def stream_orders_with_customers(
     The customer table is broadcast when its estimated size passes the check.
     Otherwise the join shuffles, and since micro-batches run without adaptive
     skew handling, the orders of ``hot_ids`` (for example from
-    :func:`heavy_customer_ids` over the order history) are split off and
+    :func:`hot_ids_for_stream` over the order history) are split off and
     joined with a broadcast of just those customers, a side bounded by the
     length of the list; the other orders take the shuffled join.
     """

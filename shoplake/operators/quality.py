@@ -142,5 +142,11 @@ def tag_orders(df: DataFrame, processed_at: dt.datetime, countries=None) -> Data
 
 
 def prepare_orders(df: DataFrame, processed_at: dt.datetime, countries=None) -> DataFrame:
-    """:func:`tag_orders` followed by the valid-and-completed filter."""
-    return valid_completed_filter(tag_orders(df, processed_at, countries))
+    """:func:`tag_orders` followed by the valid-and-completed filter.
+
+    The same conditions also go first, bare: an order without a named customer
+    can't pass, so the join with the customers becomes an inner one, and the
+    checks of id, status and amount reach the scan."""
+    df = require_columns(df)
+    passing = df.filter(has_customer(df) & (F.col("status") == COMPLETED) & has_good_amount(df))
+    return valid_completed_filter(tag_orders(passing, processed_at, countries))

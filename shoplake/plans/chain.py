@@ -14,6 +14,7 @@ from shoplake.plans import presets
 from shoplake.plans.extract import extract_orders
 from shoplake.schema import PREPARED_COLUMNS
 from shoplake.sources.tables import read_customers, read_orders
+from shoplake.workspace import new_run_dir
 
 
 def _all_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,10 +66,18 @@ def partition_keys(spark: SparkSession, tables_dir: str, prefix: str = "/raw/",
 
 
 def invalid_orders_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every order row failing validation, with the first rule it breaks."""
-    return quarantine(_all_orders(spark, tables_dir)).select(
-        "order_id", "customer_id", "ordered_at", "status", "total_amount", "reason"
-    )
+    """Every order row failing validation, with the first rule it breaks, as
+    written to a fresh quarantine table and read back from it."""
+    table = new_run_dir(spark, "invalid_orders_quarantine")
+    return write_quarantine(_all_orders(spark, tables_dir), table)
+
+
+def write_quarantine(joined: DataFrame, uri: str) -> DataFrame:
+    """Replace the quarantine table at ``uri`` with the rows of ``joined`` that
+    fail validation, and return the table.  Without such rows it is empty."""
+    failing = quarantine(joined).select("order_id", "customer_id", "ordered_at", "status", "total_amount", "reason")
+    failing.write.mode("overwrite").parquet(uri)
+    return joined.sparkSession.read.schema(failing.schema).parquet(uri)
 
 
 # Reference SQL (DuckDB) of the chain jobs, over views named after the tables.

@@ -4,6 +4,7 @@ value deciles, RFM scores, segments and per-country leaders."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from shoplake.plans import presets
 from shoplake.sources.tables import read_customers, read_orders
 from shoplake.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 MONEY = "decimal(22,2)"
 MICROS_PER_DAY = 86_400_000_000
 
@@ -193,12 +196,21 @@ def rfm_scores(spark: SparkSession, tables_dir: str, as_of: dt.date = presets.AS
     )
 
 
-def customer_segments(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 7, as_of: dt.date = presets.AS_OF) -> DataFrame:
+def customer_segments(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 4,
+    seed: int = 7,
+    as_of: dt.date = presets.AS_OF,
+    max_iterations: int = 1000,
+) -> DataFrame:
     """Buyers grouped into ``k`` segments by recency, frequency and spend.
 
     Features are log-scaled and standardised, then Spark ML's k-means moves
     the segment centres until they settle (distributed Lloyd iterations with
-    k-means|| initialisation).  Output: each buyer's segment and features.
+    k-means|| initialisation).  Centres that still move after
+    ``max_iterations`` are reported by a warning.  Output: each buyer's
+    segment and features.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -212,7 +224,9 @@ def customer_segments(spark: SparkSession, tables_dir: str, k: int = 4, seed: in
     )
     vec = VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw").transform(feats)
     scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(vec).transform(vec)
-    model = KMeans(k=k, seed=seed, featuresCol="_x", predictionCol="segment", maxIter=50, tol=1e-6).fit(scaled)
+    model = KMeans(k=k, seed=seed, featuresCol="_x", predictionCol="segment", maxIter=max_iterations, tol=1e-6).fit(scaled)
+    if model.summary.numIter >= max_iterations:
+        log.warning("customer_segments: the centres had not settled after %d iterations", max_iterations)
     return model.transform(scaled).select(
         "customer_id", F.col("segment").cast("int").alias("segment"), "recency_days", "frequency", "monetary"
     )

@@ -165,3 +165,15 @@ def test_chain_leaves_its_input_unchanged(spark):
     before = (df.columns, sorted(tuple(r) for r in df.collect()))
     tag_orders(df, PROCESSED_AT).collect()
     assert (df.columns, sorted(tuple(r) for r in df.collect())) == before
+
+
+def test_quarantine_table_holds_the_failing_rows_alone(spark, tmp_path):
+    from shoplake.plans.chain import write_quarantine
+
+    table = str(tmp_path / "quarantine")
+    returned = write_quarantine(joined(spark), table)
+    stored = {r["order_id"]: r["reason"] for r in spark.read.parquet(table).collect()}
+    assert stored == {24: "missing_customer", 25: "bad_amount", 26: "unknown_status"}
+    assert returned.count() == 3
+    # Without failing rows the table is emptied, not left as it was.
+    assert write_quarantine(joined(spark, []), table).count() == 0

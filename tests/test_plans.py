@@ -10,6 +10,12 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def formatted(df) -> str:
+    """The plan with each scan's filters in full."""
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
+
+
 def test_lookback_pushed_into_orders_scan(spark, sf001):
     plan = plan_text(extract.recent_orders(spark, sf001))
     assert "PushedFilters: [IsNotNull(ordered_at), GreaterThanOrEqual(ordered_at,2026-12-01T00:00)" in plan
@@ -58,3 +64,11 @@ def test_checked_broadcast_follows_the_size_estimate(spark, sf001):
     assert "ResolvedHint (strategy=broadcast)" in joined_small._jdf.queryExecution().optimizedPlan().toString() or \
         "BroadcastHashJoin" in joined_small._jdf.queryExecution().executedPlan().toString()
     assert large is customers
+
+
+def test_validity_reaches_the_scan_and_the_join(spark, sf001):
+    df = chain.prepare_orders(spark, sf001)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" in plan and "Join LeftOuter" not in plan
+    pushed = next(line for line in formatted(df).splitlines() if "PushedFilters" in line and "total_amount" in line)
+    assert "IsNotNull(customer_id)" in pushed and "GreaterThanOrEqual(total_amount,0" in pushed

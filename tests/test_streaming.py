@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoplake.plans.export import prepared_schema
 from shoplake.plans.state import order_state_table
 from shoplake.schema import ORDERS_SCHEMA, PREPARED_COLUMNS
-from shoplake.sources.tables import read_customers, read_orders, stream_orders_folder
+from shoplake.sources.tables import read_customers, read_orders, stream_orders, stream_orders_folder
 from shoplake.streaming import jobs
 from tests.oracle import assert_same_rows, duck_rows
 from tests.rows import orders
@@ -151,6 +151,18 @@ def test_export_with_hot_keys_split_off(spark, odd, scratch_dir):
     assert_same_rows(got, odd, f"SELECT * EXCLUDE (processed_at) FROM ({PREPARE_ORDERS_SQL}) p WHERE ordered_at IS NOT NULL")
 
 
+def test_quality_counters_with_hot_keys_split_off(spark, odd, scratch_dir):
+    from shoplake.operators.joins import hot_ids_for_stream
+
+    history, known = read_orders(spark, odd), read_customers(spark, odd)
+    assert hot_ids_for_stream(history, known) == []
+    hot = hot_ids_for_stream(history, known, max_bytes=1)
+    assert hot
+    out, ckpt = (os.path.join(scratch_dir, n) for n in ("out", "ckpt"))
+    jobs.run_quality_counters(stream_orders(spark, odd), known, out, ckpt, hot, 1)
+    assert_same_rows(spark.read.parquet(out), odd, jobs.STREAMING_QUALITY_COUNTERS_SQL)
+
+
 def test_state_merge_reads_only_touched_ranges(spark, scratch_dir):
     from shoplake.sinks.state import BUCKET, KeyedStateTable
 
