@@ -2,6 +2,8 @@
 
 For each host, the number of pages that contain a line is divided by the
 host's number of pages.  Lines beyond a given ratio go from all its pages.
+Pages with the same text count once: copies of one document say nothing about
+what a site repeats, and would otherwise lose all their lines.
 
 At most ``lines per page / ratio`` lines of a host can pass the ratio, so the
 list that each page is cleaned with stays short however large the host is.
@@ -35,11 +37,14 @@ def boilerplate_lines(
     ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES,
 ) -> DataFrame:
     """``host, keys``: the keys of each host's boilerplate lines, for hosts
-    that have any.  Pages without a host are judged together as one site."""
-    pages = documents.select(F.col(host_column).alias("host"), F.col(text_column).alias("text"))
-    totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
+    that have any.  Pages without a host are judged together as one site.
+    Equal texts are told by 64-bit hashes."""
+    pages = documents.select(F.col(host_column).alias("host"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("page"))
+    totals = pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     frequent = (
-        pages.select("host", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _line_key))).alias("key"))
+        pages.select("host", "page", F.array_distinct(F.transform(_lines(F.col("text")), _line_key)).alias("keys"))
+        .distinct()
+        .select("host", F.explode("keys").alias("key"))
         .filter(F.col("key").isNotNull())
         .groupBy("host", "key")
         .agg(F.count("*").alias("found"))
@@ -84,17 +89,19 @@ def cleaned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CLEANED_DOCUMENTS_SQL = r"""
 WITH lines AS (
-    SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line,
+    SELECT doc_id, source, text AS page, unnest(string_split(text, chr(10))) AS line,
            generate_subscripts(string_split(text, chr(10)), 1) AS position
     FROM documents
 ), keyed AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS body FROM lines
 ), boilerplate AS (
     SELECT source, body
-    FROM keyed JOIN (SELECT source, count(*) AS pages FROM documents GROUP BY source) USING (source)
+    FROM keyed JOIN (
+        SELECT source, count(*) AS pages FROM (SELECT DISTINCT source, text FROM documents) GROUP BY source
+    ) USING (source)
     WHERE body <> ''
     GROUP BY source, body, pages
-    HAVING count(DISTINCT doc_id) >= 5 AND count(DISTINCT doc_id) > 0.05 * pages
+    HAVING count(DISTINCT page) >= 5 AND count(DISTINCT page) > 0.05 * pages
 ), kept AS (
     SELECT doc_id, string_agg(line, chr(10) ORDER BY position) AS text
     FROM keyed LEFT JOIN boilerplate USING (source, body)

@@ -125,6 +125,22 @@ def test_site_boilerplate(spark):
     assert kept == [text.split("\n", 1)[1] for text in texts[:8]] + ["", None, ""]
 
 
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    """A third of the pages are copies of one text, which has the menu too."""
+    copied = f"Menu\n{prose(50, 8)}\n{prose(51, 8)}"
+    own = [f"Menu\n{prose(i, 8)}" for i in range(20)]
+    documents = table(spark, own + [copied] * 10)
+    kept = [r["text"] for r in line_dedup.drop_boilerplate(documents).orderBy("doc_id").collect()]
+    assert kept == [text.split("\n", 1)[1] for text in own + [copied] * 10]
+
+
+def test_copies_of_a_page_do_not_hide_boilerplate(spark):
+    """The menu is on 6 of 61 texts, but on 6 of 160 pages."""
+    texts = [f"Menu\n{prose(i, 8)}" for i in range(6)] + [prose(i, 8) for i in range(6, 60)] + [prose(60, 8)] * 100
+    kept = [r["text"] for r in line_dedup.drop_boilerplate(table(spark, texts)).orderBy("doc_id").collect()]
+    assert kept == [text.removeprefix("Menu\n") for text in texts]
+
+
 ODD_TEXTS = ["It's  ÉCOLE\t no.42!!", "a   b \n c\x1cd ", "<|endoftext|> x", "ΣΑΣ é", "　x\xa0y", "", BASE, "🙂🙂 ok"]
 
 
