@@ -20,6 +20,9 @@ BOILERPLATE_RATIO = 0.05
 # A line must be on this many pages of a host, or small hosts would lose text
 # that merely occurs twice.
 MIN_PAGES = 5
+# Lines on fewer pages count if these are at least two and most of the host's.
+FEW_PAGES = 2
+MOST_PAGES = 0.5
 
 
 def _lines(text: Column) -> Column:
@@ -36,8 +39,8 @@ def boilerplate_lines(
     documents: DataFrame, host_column: str, text_column: str = "text",
     ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES,
 ) -> DataFrame:
-    """``host, keys``: the keys of each host's boilerplate lines, for hosts
-    that have any.  Pages without a host are judged together as one site.
+    """``host, keys, few_keys``: the keys of each host's boilerplate lines, for
+    hosts that have any; ``few_keys`` are on fewer than ``min_pages``.  Pages without a host are judged together as one site.
     Equal texts are told by 64-bit hashes."""
     pages = documents.select(F.col(host_column).alias("host"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("page"))
     totals = pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
@@ -48,17 +51,22 @@ def boilerplate_lines(
         .filter(F.col("key").isNotNull())
         .groupBy("host", "key")
         .agg(F.count("*").alias("found"))
-        .filter(F.col("found") >= min_pages)
+        .filter(F.col("found") >= min(FEW_PAGES, min_pages))
     )
+    enough = F.col("found") >= min_pages
     return (
         frequent.alias("f")
         .join(totals.alias("t"), F.expr("f.host <=> t.host"))
-        .filter(F.col("found") > ratio * F.col("pages"))
+        .filter(F.col("found") > F.when(enough, ratio).otherwise(max(ratio, MOST_PAGES)) * F.col("pages"))
         .groupBy("f.host")
-        .agg(F.collect_list("key").alias("keys"))
+        .agg(F.collect_list(F.when(enough, F.col("key"))).alias("keys"), F.collect_list(F.when(~enough, F.col("key"))).alias("few_keys"))
     )
 
 
+def _without(lines: Column, keys: Column) -> Column:
+    return F.filter(lines, lambda line: ~F.coalesce(F.array_contains(keys, _line_key(line)), F.lit(False)))
+
+
 def drop_boilerplate(
     documents: DataFrame, host_column: str = "source", text_column: str = "text",
     ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES,
@@ -67,10 +75,16 @@ def drop_boilerplate(
 
     Lines are compared without outer white space.  Blank lines stay.  A null
     text stays null, and a text of boilerplate alone becomes empty.
+
+    Lines that only a few pages show to be boilerplate stay where they are
+    most of the text: such pages are versions of one document.
     """
     found = stored(boilerplate_lines(documents, host_column, text_column, ratio, min_pages), "boilerplate-lines")
-    keys = F.col("boilerplate.keys")
-    kept = F.filter(_lines(F.col(f"page.{text_column}")), lambda line: ~F.coalesce(F.array_contains(keys, _line_key(line)), F.lit(False)))
+    keys, few_keys = F.col("boilerplate.keys"), F.col("boilerplate.few_keys")
+    kept = _without(_lines(F.col(f"page.{text_column}")), keys)
+    own = _without(kept, few_keys)
+    mostly_own = 2 * F.length(F.array_join(own, "")) >= F.length(F.array_join(kept, ""))
+    kept = F.when((F.size(few_keys) > 0) & mostly_own, own).otherwise(kept)
     return (
         documents.alias("page")
         .join(found.alias("boilerplate"), F.col(f"page.{host_column}").eqNullSafe(F.col("boilerplate.host")), "left")
@@ -95,17 +109,23 @@ WITH lines AS (
 ), keyed AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS body FROM lines
 ), boilerplate AS (
-    SELECT source, body
+    SELECT source, body, count(DISTINCT page) < 5 AS few
     FROM keyed JOIN (
         SELECT source, count(*) AS pages FROM (SELECT DISTINCT source, text FROM documents) GROUP BY source
     ) USING (source)
     WHERE body <> ''
     GROUP BY source, body, pages
     HAVING count(DISTINCT page) >= 5 AND count(DISTINCT page) > 0.05 * pages
+        OR count(DISTINCT page) >= 2 AND count(DISTINCT page) > 0.5 * pages
+), judged AS (
+    SELECT doc_id, line, position, few, sum(length(line)) OVER (PARTITION BY doc_id) AS size,
+           sum(CASE WHEN few THEN 0 ELSE length(line) END) OVER (PARTITION BY doc_id) AS own_size
+    FROM keyed LEFT JOIN boilerplate USING (source, body)
+    WHERE few IS DISTINCT FROM false
 ), kept AS (
     SELECT doc_id, string_agg(line, chr(10) ORDER BY position) AS text
-    FROM keyed LEFT JOIN boilerplate USING (source, body)
-    WHERE boilerplate.source IS NULL
+    FROM judged
+    WHERE few IS NULL OR 2 * own_size < size
     GROUP BY doc_id
 )
 SELECT doc_id, CASE WHEN documents.text IS NULL THEN NULL ELSE coalesce(kept.text, '') END AS text,

@@ -141,6 +141,22 @@ def test_copies_of_a_page_do_not_hide_boilerplate(spark):
     assert kept == [text.removeprefix("Menu\n") for text in texts]
 
 
+def test_boilerplate_of_small_sites(spark):
+    """Sites of two to seven pages; the last one has two versions of a page."""
+    sites = {
+        "two": [f"Menu\n{prose(i, 8)}" for i in range(2)],
+        "four": [f"{prose(i, 8)}\n Menu" for i in range(3)] + [prose(3, 8)],
+        "seven": [f"Menu\n{prose(i, 8)}" for i in range(3)] + [prose(i, 8) for i in range(3, 7)],
+        "versions": [f"{prose(1, 8)}\n{prose(2, 8)}\nversion {i}" for i in range(2)],
+    }
+    rows = [(site, i, text) for site, texts in sites.items() for i, text in enumerate(texts)]
+    found = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "source string, page long, text string")).collect()
+    kept = {(r["source"], r["page"]): r["text"] for r in found}
+    assert kept == {
+        (site, i): text.removeprefix("Menu\n").removesuffix("\n Menu") if site in ("two", "four") else text for site, i, text in rows
+    }
+
+
 ODD_TEXTS = ["It's  ÉCOLE\t no.42!!", "a   b \n c\x1cd ", "<|endoftext|> x", "ΣΑΣ é", "　x\xa0y", "", BASE, "🙂🙂 ok"]
 
 
