@@ -83,13 +83,14 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, width: int =
     if vocabulary.count() <= BROADCAST_SHINGLES:
         vocabulary = F.broadcast(vocabulary)
 
-    words = documents.select("doc_id", words_of(F.col("text")).alias("words"))
+    # Rows may repeat an id: a window must be whole in one of its texts.
+    words = documents.select("doc_id", F.xxhash64("text").alias("version"), words_of(F.col("text")).alias("words"))
     found = words.select(
-        "doc_id", F.size("words").alias("n_words"), F.posexplode(_shingles(F.col("words"), widths[0])).alias("position", "shingle")
+        "doc_id", "version", F.size("words").alias("n_words"), F.posexplode(_shingles(F.col("words"), widths[0])).alias("position", "shingle")
     )
     for other in widths[1:]:
         found = found.unionByName(words.select(
-            "doc_id", F.size("words").alias("n_words"), F.posexplode(_shingles(F.col("words"), other)).alias("position", "shingle")
+            "doc_id", "version", F.size("words").alias("n_words"), F.posexplode(_shingles(F.col("words"), other)).alias("position", "shingle")
         ))
     found = stored(found.join(vocabulary, "shingle", "left_semi").distinct(), "benchmark-occurrences")
 
@@ -107,7 +108,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, width: int =
         found.join(rarest, "shingle")
         .withColumn("start", F.col("position") - F.col("offset"))
         .filter((F.col("start") >= 0) & (F.col("start") + F.col("size") <= F.col("n_words")))
-        .select("doc_id", "start", "size", "window")
+        .select("doc_id", "version", "start", "size", "window")
     )
     # Every third shingle and the last one hold all words of the window.
     needed = stored(
@@ -117,11 +118,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, width: int =
     )
     proven = (
         candidates.join(needed, "window")
-        .select("doc_id", "start", "size", "window", F.size("needed").alias("n"), F.explode("needed").alias("part"))
-        .select("doc_id", "start", "size", "window", "n", (F.col("start") + F.col("part.offset")).alias("position"), "part.shingle")
-        .join(found.select("doc_id", "position", "shingle"), ["doc_id", "position", "shingle"])
-        .groupBy("doc_id", "start", "size", "window", "n").count()
+        .select("doc_id", "version", "start", "size", "window", F.size("needed").alias("n"), F.explode("needed").alias("part"))
+        .select("doc_id", "version", "start", "size", "window", "n", (F.col("start") + F.col("part.offset")).alias("position"), "part.shingle")
+        .join(found.select("doc_id", "version", "position", "shingle"), ["doc_id", "version", "position", "shingle"])
+        .groupBy("doc_id", "version", "start", "size", "window", "n").count()
         .filter("count = n")
+        .select("doc_id", "start", "size", "window")
+        .distinct()
     )
     return proven.join(items.select("window", "item_id"), "window").select("doc_id", "start", "size", "item_id")
 

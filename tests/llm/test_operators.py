@@ -91,6 +91,18 @@ def test_benchmark_passages(spark):
     assert decontamination.contamination_report(table(spark, texts), empty).count() == 0
 
 
+def test_benchmark_passages_in_rows_that_repeat_an_id(spark):
+    """Two texts of document 1 hold the passage in the same place; those of
+    document 2 hold one part of it each."""
+    passage = prose(1, 10)
+    first, last = " ".join(passage.split()[:6]), " ".join(passage.split()[6:])
+    rows = [(1, f"x {passage} y"), (1, f"x {passage} y z"), (2, f"x {first} 1 2 3 4"), (2, f"x 1 2 3 4 5 6 {last}")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    found = decontamination.find_contamination(documents, benchmark).collect()
+    assert [tuple(r) for r in found] == [(1, 1, 10, 1)]
+
+
 def test_personal_data(spark):
     texts = ["é mail a.b@mail.example.com, 10.0.0.1 or 300.1.1.1", "card 4111 1111 1111 1111 not 4111 1111 1111 1112",
              "call +1 (555) 010-9999 now", None, "", "a@b a@b.c@d.e " + "7" * 30_000]
