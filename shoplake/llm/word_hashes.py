@@ -45,24 +45,35 @@ def _place_factors(count: int) -> np.ndarray:
     return _places
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a column of strings, and each text's bounds:
-    text ``i`` has the words from ``bounds[i]`` to ``bounds[i + 1]``.
-    A null text has none.  No hash is 0."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of a column of strings, one text behind the other, and
+    where each begins.  A null text counts as empty."""
     texts = texts.cast(pa.large_string())
     if texts.null_count:
         texts = texts.fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
     buffer = texts.buffers()[2]
     data = np.frombuffer(buffer, np.uint8)[offsets[0]:offsets[-1]] if buffer else np.empty(0, np.uint8)
-    offsets = offsets - offsets[0]
-    inside = ~_IS_SPACE[data]
+    return data, offsets - offsets[0]
+
+
+def word_starts(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words begin, given which bytes are inside one, and each text's
+    bounds in that list."""
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
-    edges = offsets[:-1][offsets[:-1] < len(data)]
+    edges = offsets[:-1][offsets[:-1] < len(inside)]
     begins[edges] |= inside[edges]
     starts = np.flatnonzero(begins)
-    bounds = np.searchsorted(starts, offsets)
+    return starts, np.searchsorted(starts, offsets)
+
+
+def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a column of strings, and each text's bounds:
+    text ``i`` has the words from ``bounds[i]`` to ``bounds[i + 1]``.
+    A null text has none.  No hash is 0."""
+    data, offsets = text_bytes(texts)
+    starts, bounds = word_starts(~_IS_SPACE[data], offsets)
     hashes = np.empty(len(starts), np.uint64)
     ends = np.append(starts[1:], len(data))
     first = 0
