@@ -3,7 +3,7 @@ Arrow batches cut to a bounded size of text."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +18,11 @@ SLICE_BYTES = 2_000_000
 # Unicode white space, as the inside of a character class.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
+# Letters of Latin-1 outside ASCII, and common marks that are neither letters,
+# digits nor white space, as the insides of character classes.
+LATIN_LETTERS = "À-ÖØ-öø-ÿ"
+COMMON_MARKS = "¡-©«-±´¶-¸»¿×÷\u2010-\u2027\u2030-\u205e€"
+
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -47,3 +52,26 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
             held += size
         if start < batch.num_rows:
             yield batch.slice(start)
+
+
+class Remembered(dict):
+    """Values that ``find`` gives for keys, each found out when first asked for.
+
+    Once there are more than ``limit``, ``trim`` sets all aside.  Those asked
+    for again come back, and the rest goes at the next time."""
+
+    def __init__(self, find: Callable, limit: int):
+        super().__init__()
+        self.find, self.limit, self.aside = find, limit, {}
+
+    def __missing__(self, key):
+        found = self.aside.get(key)
+        if found is None:
+            found = self.find(key)
+        self[key] = found
+        return found
+
+    def trim(self) -> None:
+        if len(self) > self.limit:
+            self.aside = dict(self)
+            self.clear()

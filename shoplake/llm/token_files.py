@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplake.llm.bpe import byte_symbols
-from shoplake.llm.common import WHITE_SPACE, read_corpus_table, text_slices
+from shoplake.llm.common import COMMON_MARKS, LATIN_LETTERS, WHITE_SPACE, Remembered, read_corpus_table, text_slices
 from shoplake.workspace import new_run_dir
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -190,25 +190,17 @@ def read_file(uri: str) -> Iterator[tuple[int, np.ndarray]]:
             held = ids[size:]
 
 
-class _Words(dict):
-    """Ids of words behind a single space, found out when first asked for."""
-
-    def __init__(self, encode):
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        found = self[word] = self.encode(" " + word)
-        return found
-
-
 class PieceEncoder:
     """Encodes texts with the tokenizers library, asking it once for each
     distinct piece that the vocabulary's own split pattern cuts."""
 
     SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE_SPACE}\p{{L}}\p{{N}}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
-    # A space that may belong to a longer run of white space.
-    RUN = re.compile(f" (?:[{WHITE_SPACE}]|$)")
-    REMEMBERED = 400_000
+    # The same pieces for texts of ASCII, common letters and marks alone.
+    PLAIN = re.compile(f"[\t\n\r -~{LATIN_LETTERS}{COMMON_MARKS}]*")
+    PLAIN_SPLIT = re.compile(
+        rf"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z{LATIN_LETTERS}]+| ?[0-9]+| ?[^\s0-9A-Za-z{LATIN_LETTERS}]+|\s+(?!\S)|\s+"
+    )
+    REMEMBERED = 500_000
 
     def __init__(self, definition: str):
         tokenizer = Tokenizer.from_str(definition)
@@ -216,36 +208,16 @@ class PieceEncoder:
         self.symbols = dict(enumerate(byte_symbols()))
         self.special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
         self.find_special = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
-        self.pieces: dict[str, bytes] = {}
-        self.words = _Words(self.pieces_ids)
+        self.pieces = Remembered(self.piece_ids, self.REMEMBERED)
 
     def piece_ids(self, piece: str) -> bytes:
         tokens = self.tokenize(piece.encode().decode("latin-1").translate(self.symbols))
         return array("I", [token.id for token in tokens]).tobytes()
 
-    def pieces_ids(self, text: str) -> bytes:
-        if text[1:].isalpha() and text[0] == " ":
-            return self.piece_ids(text)
-        parts = []
-        for piece in self.SPLIT.findall(text):
-            found = self.pieces.get(piece)
-            if found is None:
-                found = self.pieces[piece] = self.words.get(piece[1:]) if piece[0] == " " else None
-            if found is None:
-                found = self.pieces[piece] = self.piece_ids(piece)
-            parts.append(found)
-        return b"".join(parts)
-
     def plain_ids(self, text: str) -> bytes:
-        if len(self.pieces) > self.REMEMBERED:
-            self.pieces.clear()
-        if len(self.words) > self.REMEMBERED:
-            self.words.clear()
-        if self.RUN.search(text):
-            return self.pieces_ids(text)
-        # Between single spaces, words encode independently of each other.
-        first, *words = text.split(" ")
-        return self.pieces_ids(first) + b"".join(map(self.words.__getitem__, words)) if text else b""
+        self.pieces.trim()
+        split = self.PLAIN_SPLIT if self.PLAIN.fullmatch(text) else self.SPLIT
+        return b"".join(map(self.pieces.__getitem__, split.findall(text)))
 
     def encode(self, text: str) -> np.ndarray:
         parts, start = [], 0
