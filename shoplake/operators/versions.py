@@ -8,7 +8,7 @@ of an order is unique.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ORDER_COLUMNS = ["order_id", "customer_id", "ordered_at", "status", "total_amount", "updated_at"]
@@ -42,9 +42,30 @@ def conflicting_versions(orders: DataFrame) -> DataFrame:
 def latest_versions(orders: DataFrame, key: str = "order_id") -> DataFrame:
     """One row per ``key``: the version with the greatest ``updated_at``.
 
-    A ``max`` over a struct led by the version stamp is a plain hash
-    aggregate with a map-side step, so copies collapse before the shuffle.
+    A ``max`` over a struct led by the version stamp has a map-side step, so
+    copies collapse before the shuffle.
     """
     others = [c for c in orders.columns if c != key]
     latest = orders.groupBy(key).agg(F.max(F.struct(version_order().alias("_v"), *others)).alias("_r"))
     return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in others])
+
+
+def version_periods(orders: DataFrame) -> DataFrame:
+    """Every version of each order with the period in which it was current:
+    from ``valid_from`` (NULL: since ever) up to but excluding ``valid_to``
+    (NULL: still current).  Exact copies collapse.
+
+    Copies follow each other in the order of versions, so the last one of each
+    stays and one window over the order ids does all."""
+    following = F.lead(version_order()).over(Window.partitionBy("order_id").orderBy(version_order()))
+    return (
+        orders.withColumn("_next", following)
+        .filter(F.col("_next").isNull() | (F.col("_next") != version_order()))
+        .select(
+            "order_id",
+            F.col("updated_at").alias("valid_from"),
+            F.col("_next._at").alias("valid_to"),
+            F.col("_next").isNull().alias("is_current"),
+            "customer_id", "ordered_at", "status", "total_amount",
+        )
+    )

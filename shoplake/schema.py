@@ -24,6 +24,8 @@ CUSTOMERS_SCHEMA = T.StructType(
     ]
 )
 
+SHIPPING_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("ship_country", T.StringType())])
+
 EXPORT_RUNS_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
@@ -39,6 +41,7 @@ EXPORT_RUNS_SCHEMA = T.StructType(
 TABLE_SCHEMAS = {
     "shop_orders": ORDERS_SCHEMA,
     "shop_customers": CUSTOMERS_SCHEMA,
+    "order_shipping": SHIPPING_SCHEMA,
     "export_runs": EXPORT_RUNS_SCHEMA,
 }
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.schema import CUSTOMERS_SCHEMA, EXPORT_RUNS_SCHEMA, ORDERS_SCHEMA
+from shoplake.schema import CUSTOMERS_SCHEMA, EXPORT_RUNS_SCHEMA, ORDERS_SCHEMA, SHIPPING_SCHEMA
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -31,6 +31,11 @@ def read_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "shop_customers", CUSTOMERS_SCHEMA)
 
 
+def read_shipping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``order_shipping``: where each order was sent, unique on ``order_id``."""
+    return read_table(spark, tables_dir, "order_shipping", SHIPPING_SCHEMA)
+
+
 def read_export_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``export_runs``: the arguments of scheduled export job runs."""
     return read_table(spark, tables_dir, "export_runs", EXPORT_RUNS_SCHEMA)

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ("shop_orders", "shop_customers", "export_runs")
+TABLES = ("shop_orders", "shop_customers", "order_shipping", "export_runs", "documents")
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
