@@ -51,6 +51,11 @@ def month_index(ts: Column) -> Column:
     return F.year(ts) * 12 + F.month(ts) - 1
 
 
+def order_month() -> Column:
+    """:func:`month_index` of an order row."""
+    return month_index(F.col("ordered_at"))
+
+
 def month_from_index(index: Column) -> Column:
     """Inverse of :func:`month_index`, as the first day of that month."""
     return F.make_date(F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"), F.lit(1))

@@ -8,24 +8,21 @@ are read and rewritten (dynamic partition overwrite).
 
 A merge is idempotent: newer wins, equal versions are equal rows, so
 repeating a batch (a replay after a restart) leaves the table unchanged.
-The merged ranges are first written to a staging folder, which cuts the
-lineage between reading and replacing the same ranges.  The staging folder is
-removed after the swap; if that fails, the next merge finishes it first.
+A merge reads and replaces the same ranges, so it stages the merged ones first;
+if it is stopped while it swaps them in, the next merge finishes that.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.operators.versions import latest_versions
-from shoplake.sinks.fs import mark_folder, path_exists, remove_own_folder, unmarked_folders
+from shoplake.sinks.fs import path_exists
+from shoplake.sinks.partitions import discard_replacements, finish_replacements, replace_partitions
 
 BUCKET = "key_range"
-DONE_MARK = "_SWAPPED_IN"
 
 
 class KeyedStateTable:
@@ -68,24 +65,27 @@ class KeyedStateTable:
         stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
         return stored.select(*self.schema.fieldNames())
 
-    def _write(self, df: DataFrame, dynamic: bool) -> None:
-        writer = df.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
-
     def initialise(self, rows: DataFrame) -> None:
         """Replace the whole table with the latest version of each key in ``rows``."""
-        self._write(latest_versions(rows.select(*self.schema.fieldNames()), self.key), dynamic=False)
+        discard_replacements(self.spark, self.path)
+        latest = latest_versions(rows.select(*self.schema.fieldNames()), self.key)
+        (
+            latest.withColumn(BUCKET, self._bucket())
+            .hint("rebalance", BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
 
     def merge(self, batch: DataFrame) -> None:
         """Upsert ``batch``: new keys are inserted, a stored key is replaced
         only by a strictly newer version, other rows stay."""
         incoming = latest_versions(batch.select(*self.schema.fieldNames()), self.key)
-        self._finish_interrupted()
+        finish_replacements(self.spark, self.path, self._stored_schema(), [BUCKET])
         if not self.exists():
             if not incoming.isEmpty():
-                self._write(incoming, dynamic=False)
+                self.initialise(incoming)
             return
         # The touched key ranges: at most one per range of the table, a
         # bounded list.  Filtering on them prunes the stored partitions, so
@@ -96,20 +96,4 @@ class KeyedStateTable:
         stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
         current = stored.filter(F.col(BUCKET).isin(touched)).select(*self.schema.fieldNames())
         merged = latest_versions(current.unionByName(incoming), self.key)
-        staging = f"{self.path}.staging-{uuid.uuid4().hex}"
-        merged.withColumn(BUCKET, self._bucket()).write.mode("errorifexists").parquet(staging)
-        self._swap_in(staging)
-        remove_own_folder(self.spark, staging)
-
-    def _swap_in(self, staging: str) -> None:
-        staged = self.spark.read.schema(self._stored_schema()).parquet(staging)
-        if not staged.isEmpty():
-            self._write(staged.drop(BUCKET), dynamic=True)
-
-    def _finish_interrupted(self) -> None:
-        """Swap in the ranges of a merge that failed between removing the old
-        ones and moving in the new.  Its staging folder, then their only copy,
-        is kept and marked as done."""
-        for staging in unmarked_folders(self.spark, f"{self.path}.staging-*", DONE_MARK):
-            self._swap_in(staging)
-            mark_folder(self.spark, staging, DONE_MARK)
+        replace_partitions(merged.withColumn(BUCKET, self._bucket()), self.path, [BUCKET])

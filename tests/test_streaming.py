@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from shoplake.plans.export import prepared_schema
 from shoplake.plans.state import order_state_table
 from shoplake.schema import ORDERS_SCHEMA, PREPARED_COLUMNS
+from shoplake.sinks import partitions
+from shoplake.sinks.state import KeyedStateTable
 from shoplake.sources.tables import read_customers, read_orders, stream_orders, stream_orders_folder
 from shoplake.streaming import jobs
 from tests.oracle import assert_same_rows, duck_rows
@@ -214,25 +217,44 @@ def test_streams_read_a_table_of_part_files(spark, sf001, scratch_dir):
     assert whole == parts and whole
 
 
-def test_state_survives_a_failed_swap(spark, scratch_dir, monkeypatch):
-    from shoplake.sinks.state import KeyedStateTable
+@pytest.fixture(params=["static", "dynamic"])
+def overwrite_mode(spark, request):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", request.param)
+    yield
+    spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
 
+
+def stopped_merge(spark, scratch_dir, monkeypatch):
+    """A table of 30 orders whose merge stopped when the old key range was gone
+    and the new one not yet in."""
     t = dt.datetime(2026, 1, 1)
     table = KeyedStateTable(spark, os.path.join(scratch_dir, "state"), ORDERS_SCHEMA, "order_id", "updated_at", 10)
     table.initialise(orders(spark, [(i, 1, t, "pending", None, t) for i in range(30)]))
     batch = orders(spark, [(3, 1, t, "completed", None, t + dt.timedelta(days=1))])
 
-    def fail(rows, dynamic):
-        # What is left when the old range is gone and the new one not yet in.
-        table_rows = table.read().filter("order_id >= 10").collect()
-        monkeypatch.undo()
-        table.initialise(orders(spark, [tuple(r) for r in table_rows]))
+    def stop(*_):
+        shutil.rmtree(os.path.join(table.path, "key_range=0"))
         raise OSError("swap failed")
 
-    monkeypatch.setattr(table, "_write", fail)
-    with pytest.raises(OSError):
-        table.merge(batch)
+    with monkeypatch.context() as patch:
+        patch.setattr(partitions, "_swap_in", stop)
+        with pytest.raises(OSError):
+            table.merge(batch)
     assert table.read().count() == 20
+    return table, batch
+
+
+def test_state_survives_a_failed_swap(spark, scratch_dir, monkeypatch, overwrite_mode):
+    table, batch = stopped_merge(spark, scratch_dir, monkeypatch)
     table.merge(batch)
     got = {r["order_id"]: r["status"] for r in table.read().collect()}
     assert len(got) == 30 and got[3] == "completed"
+
+
+def test_replaced_state_forgets_a_failed_merge(spark, scratch_dir, monkeypatch, overwrite_mode):
+    table, _ = stopped_merge(spark, scratch_dir, monkeypatch)
+    t = dt.datetime(2026, 2, 1)
+    table.initialise(orders(spark, [(i, 2, t, "completed", None, t) for i in (25, 40)]))
+    table.merge(orders(spark, [(41, 2, t, "pending", None, t)]))
+    assert sorted((r["order_id"], r["customer_id"]) for r in table.read().collect()) == [(25, 2), (40, 2), (41, 2)]
+
