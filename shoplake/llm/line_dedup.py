@@ -1,9 +1,14 @@
 """Removes a site's boilerplate lines: those on a large share of its pages.
 
 For each host, the number of pages that contain a line is divided by the
-host's number of pages.  Lines beyond a given ratio go from all its pages.
-Pages with the same text count once: copies of one document say nothing about
-what a site repeats, and would otherwise lose all their lines.
+host's number of pages.  A line is boilerplate when this share is surely beyond
+a given ratio: the fewer pages a host has, the larger the share must be.
+Pages with the same text count once, as copies of one document say nothing
+about what a site repeats.
+
+Near copies of a document look like boilerplate to each other.  What tells them
+from pages with a common menu is that little else is left of them.  So a page
+loses such lines only if most of its text is its own.
 
 At most ``lines per page / ratio`` lines of a host can pass the ratio, so the
 list that each page is cleaned with stays short however large the host is.
@@ -17,12 +22,10 @@ from pyspark.sql import functions as F
 from shoplake.llm.common import read_corpus_table, stored
 
 BOILERPLATE_RATIO = 0.05
-# A line must be on this many pages of a host, or small hosts would lose text
-# that merely occurs twice.
-MIN_PAGES = 5
-# Lines on fewer pages count if these are at least two and most of the host's.
-FEW_PAGES = 2
-MOST_PAGES = 0.5
+# How sure the share must be, in standard deviations: 95 %.
+DEVIATIONS = 1.64
+# The part of a page's text that must be its own.
+OWN_PART = 0.5
 
 
 def _lines(text: Column) -> Column:
@@ -35,65 +38,63 @@ def _line_key(line: Column) -> Column:
     return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
-def boilerplate_lines(
-    documents: DataFrame, host_column: str, text_column: str = "text",
-    ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES,
-) -> DataFrame:
-    """``host, keys, few_keys``: the keys of each host's boilerplate lines, for
-    hosts that have any; ``few_keys`` are on fewer than ``min_pages``.  Pages without a host are judged together as one site.
-    Equal texts are told by 64-bit hashes."""
+def _least_share(found: Column, pages: Column) -> Column:
+    """Lower end of the confidence interval (Wilson's) of a share."""
+    share, square = found / pages, DEVIATIONS**2
+    spread = DEVIATIONS * F.sqrt(share * (1 - share) / pages + square / (4 * pages * pages))
+    return (share + square / (2 * pages) - spread) / (1 + square / pages)
+
+
+def boilerplate_lines(documents: DataFrame, host_column: str, text_column: str = "text", ratio: float = BOILERPLATE_RATIO) -> DataFrame:
+    """``host, keys``: the keys of each host's boilerplate lines, for hosts that
+    have any.  Pages without a host are judged together as one site.  Equal
+    texts are told by 64-bit hashes."""
     pages = documents.select(F.col(host_column).alias("host"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("page"))
     totals = pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    frequent = (
+    repeated = (
         pages.select("host", "page", F.array_distinct(F.transform(_lines(F.col("text")), _line_key)).alias("keys"))
         .distinct()
         .select("host", F.explode("keys").alias("key"))
         .filter(F.col("key").isNotNull())
         .groupBy("host", "key")
         .agg(F.count("*").alias("found"))
-        .filter(F.col("found") >= min(FEW_PAGES, min_pages))
+        .filter(F.col("found") > 1)
     )
-    enough = F.col("found") >= min_pages
     return (
-        frequent.alias("f")
-        .join(totals.alias("t"), F.expr("f.host <=> t.host"))
-        .filter(F.col("found") > F.when(enough, ratio).otherwise(max(ratio, MOST_PAGES)) * F.col("pages"))
-        .groupBy("f.host")
-        .agg(F.collect_list(F.when(enough, F.col("key"))).alias("keys"), F.collect_list(F.when(~enough, F.col("key"))).alias("few_keys"))
+        repeated.alias("r")
+        .join(totals.alias("t"), F.expr("r.host <=> t.host"))
+        .filter(_least_share(F.col("found"), F.col("pages")) > ratio)
+        .groupBy("r.host")
+        .agg(F.collect_list("key").alias("keys"))
     )
 
 
-def _without(lines: Column, keys: Column) -> Column:
-    return F.filter(lines, lambda line: ~F.coalesce(F.array_contains(keys, _line_key(line)), F.lit(False)))
-
-
 def drop_boilerplate(
-    documents: DataFrame, host_column: str = "source", text_column: str = "text",
-    ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES,
+    documents: DataFrame, host_column: str = "source", text_column: str = "text", size_column: str = "n_chars", ratio: float = BOILERPLATE_RATIO
 ) -> DataFrame:
     """``documents`` with its own columns and rows, without boilerplate lines.
 
-    Lines are compared without outer white space.  Blank lines stay.  A null
-    text stays null, and a text of boilerplate alone becomes empty.
-
-    Lines that only a few pages show to be boilerplate stay where they are
-    most of the text: such pages are versions of one document.
+    Lines are compared without outer white space, and blank lines stay.  A page
+    that is mostly boilerplate stays as it is, and so does a null text.  The
+    length in ``size_column``, if there is one, follows the text.
     """
-    found = stored(boilerplate_lines(documents, host_column, text_column, ratio, min_pages), "boilerplate-lines")
-    keys, few_keys = F.col("boilerplate.keys"), F.col("boilerplate.few_keys")
-    kept = _without(_lines(F.col(f"page.{text_column}")), keys)
-    own = _without(kept, few_keys)
-    mostly_own = 2 * F.length(F.array_join(own, "")) >= F.length(F.array_join(kept, ""))
-    kept = F.when((F.size(few_keys) > 0) & mostly_own, own).otherwise(kept)
-    return (
+    found = stored(boilerplate_lines(documents, host_column, text_column, ratio), "boilerplate-lines")
+    text, lines = F.col(f"page.{text_column}"), _lines(F.col(f"page.{text_column}"))
+    own = F.array_join(F.filter(lines, lambda line: ~F.coalesce(F.array_contains(F.col("boilerplate.keys"), _line_key(line)), F.lit(False))), "\n")
+    cleaned = (
         documents.alias("page")
         .join(found.alias("boilerplate"), F.col(f"page.{host_column}").eqNullSafe(F.col("boilerplate.host")), "left")
         .select(*[
-            F.when(keys.isNull(), F.col(f"page.{name}")).otherwise(F.array_join(kept, "\n")).alias(name)
-            if name == text_column else F.col(f"page.`{name}`")
+            F.when(F.col("boilerplate.keys").isNotNull(), own).otherwise(text).alias(name) if name == text_column else F.col(f"page.`{name}`")
             for name in documents.columns
-        ])
+        ], text.alias("_before"))
     )
+    mostly_own = F.length(text_column) >= OWN_PART * F.length("_before")
+    cleaned = cleaned.withColumn(text_column, F.when(mostly_own, F.col(text_column)).otherwise(F.col("_before"))).drop("_before")
+    if size_column not in documents.columns:
+        return cleaned
+    size = F.length(text_column).cast(documents.schema[size_column].dataType)
+    return cleaned.withColumn(size_column, F.coalesce(size, F.col(size_column)))
 
 
 def cleaned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,27 +109,23 @@ WITH lines AS (
     FROM documents
 ), keyed AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS body FROM lines
-), boilerplate AS (
-    SELECT source, body, count(DISTINCT page) < 5 AS few
+), shares AS (
+    SELECT source, body, count(DISTINCT page) AS found, pages, found / pages AS share
     FROM keyed JOIN (
         SELECT source, count(*) AS pages FROM (SELECT DISTINCT source, text FROM documents) GROUP BY source
     ) USING (source)
-    WHERE body <> ''
-    GROUP BY source, body, pages
-    HAVING count(DISTINCT page) >= 5 AND count(DISTINCT page) > 0.05 * pages
-        OR count(DISTINCT page) >= 2 AND count(DISTINCT page) > 0.5 * pages
-), judged AS (
-    SELECT doc_id, line, position, few, sum(length(line)) OVER (PARTITION BY doc_id) AS size,
-           sum(CASE WHEN few THEN 0 ELSE length(line) END) OVER (PARTITION BY doc_id) AS own_size
-    FROM keyed LEFT JOIN boilerplate USING (source, body)
-    WHERE few IS DISTINCT FROM false
+    WHERE body <> '' GROUP BY source, body, pages
+), boilerplate AS (
+    SELECT source, body FROM shares
+    WHERE found > 1
+      AND (share + 1.64 * 1.64 / (2 * pages) - 1.64 * sqrt(share * (1 - share) / pages + 1.64 * 1.64 / (4 * pages * pages)))
+          / (1 + 1.64 * 1.64 / pages) > 0.05
 ), kept AS (
-    SELECT doc_id, string_agg(line, chr(10) ORDER BY position) AS text
-    FROM judged
-    WHERE few IS NULL OR 2 * own_size < size
-    GROUP BY doc_id
+    SELECT doc_id, string_agg(line, chr(10) ORDER BY position) AS own
+    FROM keyed ANTI JOIN boilerplate USING (source, body) GROUP BY doc_id
+), cleaned AS (
+    SELECT * REPLACE (CASE WHEN 2 * length(coalesce(own, '')) >= length(text) THEN coalesce(own, '') ELSE text END AS text)
+    FROM documents LEFT JOIN kept USING (doc_id)
 )
-SELECT doc_id, CASE WHEN documents.text IS NULL THEN NULL ELSE coalesce(kept.text, '') END AS text,
-       lang, source, n_chars
-FROM documents LEFT JOIN kept USING (doc_id)
+SELECT doc_id, text, lang, source, coalesce(length(text), n_chars) AS n_chars FROM cleaned
 """

@@ -275,16 +275,16 @@ def near_duplicates(
         "near-bands",
     )
     shared = stored(banded.join(firsts, "band"), "near-shared-bands")
-    sides = signatures.join(shared.select("id").distinct(), "id", "left_semi").select("id", "n_shingles", "sketch").dropDuplicates(["id"])
+    # All later steps need the documents of shared bands alone.  Their ids are
+    # written first, so that the joins know their size.
+    banded_ids = stored(shared.select("id").distinct(), "near-ids")
+    sides = signatures.join(banded_ids, "id", "left_semi").select("id", "n_shingles", "sketch").dropDuplicates(["id"])
     sides = stored(sides, "near-sketches")
+    texts = stored(texts.join(banded_ids, "id", "left_semi").dropDuplicates(["id"]), "near-texts")
 
     pairs = shared.filter("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
     pairs = stored(_plausible(pairs, sides, threshold, bands * rows), "near-pairs")
-    candidates = texts.join(
-        pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct(), "id", "left_semi"
-    ).dropDuplicates(["id"])
-    candidates = stored(candidates, "near-texts")
-    links = stored(_confirmed(pairs, candidates, width, threshold), "near-links")
+    links = stored(_confirmed(pairs, texts, width, threshold), "near-links")
     found = connected_components(links)
 
     # Documents of bands that still hold several components.
@@ -295,7 +295,7 @@ def near_duplicates(
     open_ids = stored(
         grouped.join(_several_components(grouped, "band"), "band").select("id", "component").distinct(), "near-open-documents"
     )
-    rest = stored(texts.join(open_ids, "id", "left_semi").dropDuplicates(["id"]), "near-texts")
+    rest = stored(texts.join(open_ids, "id", "left_semi"), "near-texts")
     alike = stored(_rare_shingles(rest, width, threshold).join(open_ids, "id"), "near-rare-shingles")
     held = alike.join(stored(_several_components(alike, "shingle"), "near-mixed-shingles"), "shingle")
     outside = held.filter("component <> main").select(

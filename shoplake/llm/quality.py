@@ -150,15 +150,16 @@ def score_statistics(statistics: DataFrame, model: QualityModel) -> DataFrame:
     return statistics.withColumn("score", score("statistics"))
 
 
-def text_score(model: QualityModel):
-    """A column function from a text to its score; null counts as empty."""
+def keep_good(documents: DataFrame, model: QualityModel, least: float = 0.5, text_column: str = "text") -> DataFrame:
+    """The rows of ``documents`` whose text scores at least ``least``; a null
+    text counts as empty."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        rows = [text_statistics(text or "") for text in texts]
-        return pd.Series(model.scores(np.array(rows)) if rows else [], dtype=float)
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, text_column):
+            rows = [text_statistics(text or "") for text in part.column(text_column).to_pylist()]
+            yield part.filter(pa.array(model.scores(np.array(rows)) >= least))
 
-    return score
+    return documents.mapInArrow(good, documents.schema)
 
 
 def training_rows(statistics: DataFrame, labels: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplake.llm import (
@@ -134,7 +135,7 @@ def test_url_entries(spark):
 def test_site_boilerplate(spark):
     texts = [f"Menu \n{prose(i, 5)}\n\nend {i}" for i in range(8)] + ["Menu", None, ""]
     kept = [r["text"] for r in line_dedup.drop_boilerplate(table(spark, texts)).orderBy("doc_id").collect()]
-    assert kept == [text.split("\n", 1)[1] for text in texts[:8]] + ["", None, ""]
+    assert kept == [text.split("\n", 1)[1] for text in texts[:8]] + ["Menu", None, ""]
 
 
 def test_copies_of_a_page_are_no_boilerplate(spark):
@@ -165,10 +166,23 @@ def test_boilerplate_of_small_sites(spark):
     found = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "source string, page long, text string")).collect()
     kept = {(r["source"], r["page"]): r["text"] for r in found}
     assert kept == {
-        (site, i): text.removeprefix("Menu\n").removesuffix("\n Menu") if site in ("two", "four") else text for site, i, text in rows
+        (site, i): text.removeprefix("Menu\n").removesuffix("\n Menu") for site, i, text in rows
     }
 
 
+def test_near_copies_keep_their_text(spark):
+    """Ten versions of one document among 100 pages with a menu: cleaned, then
+    reduced to one, it is still whole."""
+    shared = [prose(70 + i, 30) for i in range(6)]
+    texts = [f"Menu\n{prose(i, 60)}" for i in range(90)] + ["\n".join(["Menu", *shared, f"version {i} of {i}"]) for i in range(10)]
+    cleaned = line_dedup.drop_boilerplate(table(spark, texts).withColumn("source", F.lit("site"))).cache()
+    groups = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(cleaned).collect()}
+    assert [groups[i] for i in range(1, 101)] == [*range(1, 91), *[91] * 10]
+    rows = {r["doc_id"]: r for r in cleaned.collect()}
+    assert all(line in rows[91]["text"] for line in shared) and rows[1]["text"] == texts[0].removeprefix("Menu\n")
+    assert all(r["n_chars"] == len(r["text"]) for r in rows.values())
+
+
 ODD_TEXTS = ["It's  ÉCOLE\t no.42!!", "a   b \n c\x1cd ", "<|endoftext|> x", "ΣΑΣ é", "　x\xa0y", "", BASE, "🙂🙂 ok"]
 
 
