@@ -9,27 +9,25 @@ contaminated; rows without one pass those stages.  An empty table passes all.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplake.llm.bpe import decode_ids, default_vocabulary, encode_texts
 from shoplake.llm.common import read_corpus_table, stored
 from shoplake.llm.decontamination import find_contamination
 from shoplake.llm.line_dedup import drop_boilerplate
 from shoplake.llm.near_dedup import near_duplicates
-from shoplake.llm.quality import document_statistics, fit_quality, text_score, training_rows
+from shoplake.llm.quality import document_statistics, fit_quality, keep_good, training_rows
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the labelled ones,
     does not reject."""
     labels = read_corpus_table(spark, tables_dir, "labels")
-    model = fit_quality(training_rows(document_statistics(docs), labels))
-    return docs.filter(text_score(model)(F.col("text")) >= 0.5)
+    return keep_good(docs, fit_quality(training_rows(document_statistics(docs), labels)))
 
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that their source repeats on many pages."""
-    return drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return drop_boilerplate(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
