@@ -3,12 +3,14 @@ only looks like it.
 
 E-mail addresses, IP addresses, card and phone numbers that pass their checks
 are always reported.  Generators with a high recall propose further spans that
-may overlap them: digit groups and handles.  Boosted trees learn from format
-and context which proposals usually are personal data: those that coincide
-with a checked span are the positive examples.  The features leave out what
-the checks test, such as a leading plus sign, so that the trees carry over to
-spans that fail them only there.  A proposal is reported when its score
-reaches a threshold calibrated to a given precision.
+may overlap them: digit groups, handles, and long strings of letters and digits,
+as keys and tokens are.  Boosted trees learn from format and context which
+proposals usually are personal data.  The positive examples are digit groups and
+handles that coincide with a checked span, and strings that a name such as
+"token" or "password" introduces.  The features leave out these marks, such as a
+leading plus sign or the name, so that the trees carry over to spans that lack
+them.  A proposal is reported when its score reaches a threshold calibrated to a
+given precision.
 
 Everything runs as Spark expressions.  The trees are fitted from a table of
 feature combinations, at most ``2 ** len(FEATURES)`` rows.
@@ -32,8 +34,10 @@ _CARD = r"(?:\G|(?<![0-9])(?<![0-9][ -]))[0-9](?:[ -]?[0-9]){11,}+"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _NUMBER = r"(?<![0-9A-Za-z])(?<![0-9][ .-])[0-9](?:[ ().-]{0,2}[0-9]){8,}+(?![0-9A-Za-z])"
 _HANDLE = r"(?<![^\s<(])[^\s@<>()]{1,64}+@[^\s@<>()]{1,255}+"
+_SECRET = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+"
+_SECRET_NAME = r"(?i)(?:token|secret|passw|pwd|credential|auth|api.?key|access.?key|private.?key)[a-z_]*+[\"']? ?[=:] ?[\"']?$"
 
-KINDS = ("email", "ip", "card", "phone", "number", "handle")
+KINDS = ("email", "ip", "card", "phone", "number", "handle", "secret")
 _CUES = r"(?i)(?:mail|phone|call|tel|fax|mobile|contact|card|visa|account|write|reach)[^\n]{0,12}$"
 
 #: Yes-or-no features of a proposed span, its text and the 24 characters before.
@@ -46,6 +50,8 @@ FEATURES = {
     "space": lambda span, before: F.contains(span, F.lit(" ")),
     "dot": lambda span, before: F.contains(span, F.lit(".")),
     "dotted end": lambda span, before: span.rlike(r"\.[A-Za-z]{2,}$"),
+    "hexadecimal": lambda span, before: span.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"),
+    "letters": lambda span, before: span.rlike("[A-Za-z]"),
     "cue before": lambda span, before: before.rlike(_CUES),
     "word before": lambda span, before: before.rlike(r"[a-z] \+?$"),
     "assignment before": lambda span, before: before.rlike(r"[=:\"'/] ?$"),
@@ -105,19 +111,25 @@ def checked_spans(text: Column) -> dict[str, Column]:
 
 
 def _proposals(text: Column, checked: Column) -> Column:
-    """``start, end, kind, features, known`` of the generators' spans; known
-    are those that overlap a checked span."""
+    """``start, end, kind, features, checked, positive`` of the generators'
+    spans: whether they overlap a checked span, and whether they are examples of
+    personal data."""
     def described(kind: str):
         def describe(s: Column) -> Column:
             before = F.substring(text, F.greatest(s["start"] - 23, F.lit(1)), F.least(s["start"], F.lit(24)))
             bits = sum((F.when(test(s["span"], before), 1 << i).otherwise(0) for i, test in enumerate(FEATURES.values())), F.lit(0))
-            known = F.exists(checked, lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"]))
-            return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(KINDS.index(kind)).alias("kind"), bits.alias("features"), known.alias("known"))
+            overlaps = F.exists(checked, lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"]))
+            positive = before.rlike(_SECRET_NAME) if kind == "secret" else overlaps
+            return F.struct(
+                s["start"].alias("start"), s["end"].alias("end"), F.lit(KINDS.index(kind)).alias("kind"),
+                bits.alias("features"), overlaps.alias("checked"), positive.alias("positive"),
+            )
         return describe
 
     return F.concat(
         F.transform(_spans(text, _NUMBER, r"[0-9][ ().-]{0,2}[0-9][ ().-]{0,2}[0-9]"), described("number")),
         F.transform(_spans(text, _HANDLE, "@"), described("handle")),
+        F.transform(_spans(text, _SECRET, "[0-9][A-Za-z]|[A-Za-z][0-9]"), described("secret")),
     )
 
 
@@ -145,12 +157,12 @@ def find_personal_data(documents: DataFrame, precision: float = PRECISION, id_co
     )
     counts = (
         found.select(F.explode("proposed").alias("p")).groupBy("p.features")
-        .agg(F.count("*").alias("rows"), F.count_if("p.known").alias("positive")).collect()
+        .agg(F.count("*").alias("rows"), F.count_if("p.positive").alias("positive")).collect()
     )
     cells = sorted(Cell(row["features"], row["rows"], row["positive"]) for row in counts)
     trees = fit_trees(cells, len(FEATURES))
     threshold = calibrated_threshold(cells, trees, precision)
-    chosen = F.filter("proposed", lambda p: ~p["known"] & (tree_scores(trees, p["features"]) >= threshold - 1e-9))
+    chosen = F.filter("proposed", lambda p: ~p["checked"] & (tree_scores(trees, p["features"]) >= threshold - 1e-9))
     added = F.transform(chosen, lambda p: F.struct(p["start"].alias("start"), p["kind"].alias("kind"), p["end"].alias("end")))
     return found.select(F.col("id").alias(id_column), "checked", F.array_sort(F.concat("checked", added)).alias("spans"))
 
@@ -166,5 +178,6 @@ def documents_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked spans, and all spans."""
     count = lambda kind: F.size(F.filter("checked", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
     return find_personal_data(read_corpus_table(spark, tables_dir, "documents")).select(
-        "doc_id", *map(count, KINDS[:4]), F.sha2(span_list("checked"), 256).alias("base_sha256"), span_list("spans").alias("spans")
+        "doc_id", *map(count, KINDS[:4]), F.sha2(span_list("checked"), 256).alias("base_sha256"), span_list("spans").alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )

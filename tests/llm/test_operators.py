@@ -113,6 +113,17 @@ def test_personal_data(spark):
     }
 
 
+def test_trees_find_secrets(spark):
+    """Named tokens teach the trees what an unnamed one looks like.  All of them
+    are random digits, made up here."""
+    chance = random.Random(9)
+    secret = lambda: "a1" + "".join(chance.choices("0123456789abcdef", k=38))
+    texts = [f'{prose(i, 9)} token = "{secret()}" end' for i in range(30)] + [f'"{secret()}"', f"{prose(40, 30)} chapter-12-of-the-long-story"]
+    rows = personal_data.find_personal_data(table(spark, texts)).withColumn("found", personal_data.span_list("spans")).collect()
+    found = {r["doc_id"]: r["found"] for r in rows}
+    assert all(found[i + 1] == f"secret:{text.index('a1')}:{text.index('a1') + 40}" for i, text in enumerate(texts[:31])) and found[32] == ""
+
+
 def test_boosting_learns_an_interaction():
     cells = [boosting.Cell(f, 100, 95 if f in (1, 2) else 5) for f in range(4)]
     trees = boosting.fit_trees(cells, 2)
