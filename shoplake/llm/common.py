@@ -39,6 +39,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bound_text_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Send at most ``rows`` rows at once to Python in this session, unless it
+    already sends fewer.  The default suits numbers; of whole texts, each of the
+    several copies in a task would take tens of megabytes."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, rows)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each slice holds about ``SLICE_BYTES`` of
     ``column``, which bounds a task's memory whatever the length of texts."""
