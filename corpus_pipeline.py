@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.llm.bpe import decode_ids, default_vocabulary, encode_texts
-from shoplake.llm.common import read_corpus_table, stored
+from shoplake.llm.common import bound_text_batches, read_corpus_table, stored
 from shoplake.llm.decontamination import find_contamination
 from shoplake.llm.line_dedup import drop_boilerplate
 from shoplake.llm.near_dedup import near_duplicates
@@ -21,6 +21,7 @@ from shoplake.llm.quality import document_statistics, fit_quality, keep_good, tr
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the labelled ones,
     does not reject."""
+    bound_text_batches(spark)
     labels = read_corpus_table(spark, tables_dir, "labels")
     return keep_good(docs, fit_quality(training_rows(document_statistics(docs), labels)))
 
