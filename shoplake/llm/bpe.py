@@ -173,8 +173,9 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
-def encode_texts(documents: DataFrame, vocabulary: str | None = None, id_column: str = "doc_id") -> DataFrame:
-    """``id, token_ids array<int>`` for every row of ``documents``.
+def encode_texts(documents: DataFrame, vocabulary: str | None = None, id_column: str = "doc_id", decode: bool = False) -> DataFrame:
+    """``id, token_ids array<int>`` for every row of ``documents``, and with
+    ``decode`` also ``decoded``, the text that the ids stand for.
 
     A null or empty text has no ids.  Other columns are ignored, and repeated
     rows give repeated results.  ``vocabulary`` is the path of a tokenizer
@@ -188,13 +189,14 @@ def encode_texts(documents: DataFrame, vocabulary: str | None = None, id_column:
             ids = [coder.encode(text or "") for text in part.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             values = pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.ListArray.from_arrays(pa.array(ends), values)], names=[id_column, "token_ids"]
-            )
+            columns = {id_column: part.column("id"), "token_ids": pa.ListArray.from_arrays(pa.array(ends), values)}
+            if decode:
+                columns["decoded"] = pa.array([coder.decode(row.tolist()) for row in ids], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     texts = documents.select(F.col(id_column).alias("id"), F.col("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(encoded, f"`{id_column}` {kind}, token_ids array<int>")
+    return texts.mapInArrow(encoded, f"`{id_column}` {kind}, token_ids array<int>" + (", decoded string" if decode else ""))
 
 
 def decode_ids(vocabulary_path: str, spark: SparkSession):

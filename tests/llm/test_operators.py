@@ -199,11 +199,12 @@ ODD_TEXTS = ["It's  ÉCOLE\t no.42!!", "a   b \n c\x1cd ", "<|endoftext|> x", "
 
 def test_bpe_equals_the_library(spark):
     library = Tokenizer.from_file(bpe.default_vocabulary())
-    rows = bpe.encode_texts(table(spark, [*ODD_TEXTS, None]))
-    decoded = rows.withColumn("decoded", bpe.decode_ids(bpe.default_vocabulary(), spark)("token_ids"))
-    for row, text in zip(decoded.orderBy("doc_id").collect(), [*ODD_TEXTS, ""]):
+    rows = bpe.encode_texts(table(spark, [*ODD_TEXTS, None]), decode=True)
+    rows = rows.withColumn("again", bpe.decode_ids(bpe.default_vocabulary(), spark)("token_ids"))
+    for row, text in zip(rows.orderBy("doc_id").collect(), [*ODD_TEXTS, ""]):
         ids = library.encode(text, add_special_tokens=False).ids
-        assert row["token_ids"] == ids and row["decoded"] == library.decode(ids, skip_special_tokens=False)
+        assert row["token_ids"] == ids
+        assert row["decoded"] == row["again"] == library.decode(ids, skip_special_tokens=False)
 
 
 def test_token_encoder_equals_the_library():
