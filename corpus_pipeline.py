@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.llm.bpe import decode_ids, default_vocabulary, encode_texts
+from shoplake.llm.bpe import encode_texts
 from shoplake.llm.common import bound_text_batches, read_corpus_table, stored
 from shoplake.llm.decontamination import find_contamination
 from shoplake.llm.line_dedup import drop_boilerplate
@@ -46,7 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``doc_id, token_ids, decoded``: the ids to train on, and the text that
     they stand for."""
-    return encode_texts(docs).withColumn("decoded", decode_ids(default_vocabulary(), spark)("token_ids"))
+    return encode_texts(docs, decode=True)
 
 
 STAGES = [
