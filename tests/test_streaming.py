@@ -84,21 +84,26 @@ def test_latest_state_ignores_late_older_versions(spark, scratch_dir):
 
 def test_order_export_resume(spark, odd, scratch_dir):
     staged = split_orders(spark, odd, scratch_dir)
-    inbox, out, ckpt = (os.path.join(scratch_dir, n) for n in ("inbox", "out", "ckpt"))
+    inbox, out, ckpt, undated, undated_ckpt = (
+        os.path.join(scratch_dir, n) for n in ("inbox", "out", "ckpt", "undated", "undated-ckpt")
+    )
     cust = read_customers(spark, odd)
     feed(staged, inbox, 0)
-    first = jobs.run_order_export(stream_orders_folder(spark, inbox, 1), cust, out, ckpt)
+    jobs.run_order_export(stream_orders_folder(spark, inbox, 1), cust, out, ckpt)
+    jobs.run_undated_count(stream_orders_folder(spark, inbox, 1), undated, undated_ckpt)
     feed(staged, inbox, 1)
     feed(staged, inbox, 2)
-    second = jobs.run_order_export(stream_orders_folder(spark, inbox, 1), cust, out, ckpt)
+    jobs.run_order_export(stream_orders_folder(spark, inbox, 1), cust, out, ckpt)
+    jobs.run_undated_count(stream_orders_folder(spark, inbox, 1), undated, undated_ckpt)
     got = spark.read.schema(prepared_schema(spark)).parquet(out).select(*PREPARED_COLUMNS).drop("processed_at")
     from shoplake.plans.chain import PREPARE_ORDERS_SQL
 
     _, expected = duck_rows(odd, f"SELECT * EXCLUDE (processed_at) FROM ({PREPARE_ORDERS_SQL}) p WHERE ordered_at IS NOT NULL")
     assert len(got.collect()) == len(expected)
     assert_same_rows(got, odd, f"SELECT * EXCLUDE (processed_at) FROM ({PREPARE_ORDERS_SQL}) p WHERE ordered_at IS NOT NULL")
-    _, undated = duck_rows(odd, "SELECT count(*) FROM shop_orders WHERE ordered_at IS NULL")
-    assert jobs.dropped_undated(first) + jobs.dropped_undated(second) == undated[0][0]
+    _, expected = duck_rows(odd, "SELECT count(*) FROM shop_orders WHERE ordered_at IS NULL")
+    assert expected[0][0] > 0
+    assert [tuple(row) for row in spark.read.parquet(undated).collect()] == expected
 
 
 def test_quality_counters_resume(spark, odd, scratch_dir):
