@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -45,7 +46,7 @@ from shoplake.sinks.parquet import (
     read_snapshots,
 )
 from shoplake.sources.tables import read_customers, read_export_runs, read_orders
-from shoplake.workspace import new_run_dir
+from shoplake.workspace import evaluated_once, new_run_dir
 
 log = logging.getLogger(__name__)
 
@@ -94,7 +95,7 @@ def run_export(
     whole_months: bool = False,
     prefix: str = presets.PREFIX,
     entity: str = presets.ENTITY,
-    persist: bool = False,
+    already_stored: bool = False,
 ) -> ExportResult:
     """Run the export over ``joined``: orders already left-joined to their
     customers (the seven extract columns), for example
@@ -102,11 +103,11 @@ def run_export(
 
     The lookback filter is applied here and pushed by Catalyst through the
     join into the orders scan.  ``days_back`` of 0 or less raises before any
-    data is read.  The counters, the summary and the month counts come from
-    one aggregate pass; the write is a second pass.  Over Parquet the second
-    pass is a fresh pushed-down scan, cheaper than caching the extract (a
-    full-history run would otherwise cache the whole table).  Set ``persist``
-    for a live source such as a database, so both passes see the same rows.
+    data is read.  The joined rows of the lookback are stored once; the
+    counters, the summary and the month counts come from one aggregate over
+    them, and the write reads them again.  A dry run only aggregates and stores
+    nothing.  Set ``already_stored`` when ``joined`` is read from storage and
+    has no join left to run.
     """
     cutoff = lookback_cutoff(as_of, days_back, whole_months)
     plain = lookback_cutoff(as_of, days_back)
@@ -120,9 +121,7 @@ def run_export(
         )
     result = ExportResult(lake_root=lake_root, cutoff=cutoff, dry_run=dry_run)
     extract = require_columns(lookback_filter(joined, as_of, days_back, whole_months))
-    if persist:
-        extract = extract.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with nullcontext(extract) if dry_run or already_stored else evaluated_once(extract) as extract:
         stats = aggregates.run_statistics(extract, countries, prefix, entity).collect()
         result.counters, result.summary, result.keys = aggregates.combine_run_statistics(stats)
         if result.counters["rows_extracted"] == 0:
@@ -138,9 +137,6 @@ def run_export(
         commit_monthly_snapshots(prepared, lake_root, entity, "ordered_at", prefix)
         result.written = True
         return result
-    finally:
-        if persist:
-            extract.unpersist()
 
 
 def export_job(
@@ -402,8 +398,8 @@ def monthly_snapshot_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     from shoplake.sinks.parquet import write_monthly_snapshots
 
     lake = new_run_dir(spark, "monthly_snapshot_sink")
-    rows = prepared_rows(spark, tables_dir)
-    result = write_monthly_snapshots(rows, lake, presets.ENTITY, "ordered_at", presets.PREFIX)
+    with evaluated_once(prepared_rows(spark, tables_dir)) as rows:
+        result = write_monthly_snapshots(rows, lake, presets.ENTITY, "ordered_at", presets.PREFIX)
     log.info("monthly snapshots: %d keys, %d undated rows dropped", len(result.keys), result.dropped_undated)
     return lake_manifest(spark, lake)
 

@@ -10,8 +10,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from shoplake.sinks.fs import remove_own_folder
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -57,3 +61,19 @@ def materialize(df):
     reader, and survive the loss of executors."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def evaluated_once(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` read back from a Parquet copy that exists as long as the block.
+
+    For jobs that first count and then write the same large rows: joins before
+    this point run once, both steps see the same rows, and the lost work of an
+    executor is read again instead of joined again."""
+    spark = df.sparkSession
+    folder = new_run_dir(spark, "copy")
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        remove_own_folder(spark, folder)

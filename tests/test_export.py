@@ -90,6 +90,26 @@ def test_rerun_is_idempotent_and_other_months_stay(spark, scratch_dir):
     assert len({m for m, _ in stamps}) == 3
 
 
+def test_the_extract_is_evaluated_once(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from shoplake.functions.dates import ntz_literal
+
+    # A source that gives other rows each time it is read.
+    day, lake = ntz_literal(dt.datetime(2026, 12, 5)), os.path.join(scratch_dir, "lake")
+    joined = spark.range(2000).filter(F.rand() < 0.5).select(
+        F.col("id").alias("order_id"), F.lit(1).cast("long").alias("customer_id"), F.lit("Ola O").alias("full_name"), F.lit("PL").alias("country"),
+        day.alias("ordered_at"), F.lit("completed").alias("status"), F.lit(d(5)).cast("decimal(12,2)").alias("total_amount"),
+    )
+    joined = joined.filter(F.rand() < 0.5)
+    res = export.run_export(joined, lake, dt.date(2026, 12, 31), 30, dt.datetime(2027, 1, 1, tzinfo=UTC))
+    assert 0 < res.counters["rows_passing"] == export.lake_rows(spark, lake).count()
+    from shoplake.workspace import work_root
+
+    copies = os.path.join(work_root(spark).removeprefix("file:"), "shoplake", "copy")
+    assert os.listdir(copies) == []
+
+
 def test_whole_months_moves_the_cutoff(spark, scratch_dir):
     tables = small_tables(spark, os.path.join(scratch_dir, "tables"))
     lake = os.path.join(scratch_dir, "lake")
