@@ -27,8 +27,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
-from shoplake.llm.common import WHITE_SPACE, read_corpus_table, text_slices
+from shoplake.llm.common import WHITE_SPACE, has_newer_characters, read_corpus_table, text_slices
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
@@ -58,7 +59,11 @@ class WordBpe:
         model = definition["model"]
         vocabulary = model["vocab"]
         self.end = model["end_of_word_suffix"]
-        self.split = regex.compile(definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.split = regex.compile(pattern)
+        # For characters newer than Python's tables, those of the tokenizers library count.
+        self.normal_newer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self.split_newer = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
         self.special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         self.find_special = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
         size = max([*vocabulary.values(), *self.special.values()]) + 1
@@ -111,13 +116,19 @@ class WordBpe:
                 heappush(queue, rank * count + before)
         return array("i", [i for i in ids if i >= 0]).tobytes()
 
-    def word_ids(self, word: str) -> bytes:
-        """Ids of a stretch without white space, as 32-bit integers."""
+    def pieces_of(self, word: str) -> list[str]:
+        """The lower-cased pieces of a stretch without white space."""
+        if has_newer_characters(word):
+            return [piece for piece, _ in self.split_newer.pre_tokenize_str(self.normal_newer.normalize_str(word))]
         normal = unicodedata.normalize("NFC", word) if not word.isascii() else word
         # One character at a time: str.lower() has a rule for a final sigma.
         normal = normal.lower() if "Σ" not in normal else "".join(map(str.lower, normal))
+        return [normal] if normal.isalpha() and normal.isascii() else self.split.findall(normal)
+
+    def word_ids(self, word: str) -> bytes:
+        """Ids of a stretch without white space, as 32-bit integers."""
         parts = []
-        for piece in [normal] if normal.isalpha() and normal.isascii() else self.split.findall(normal):
+        for piece in self.pieces_of(word):
             found = self.pieces.get(piece)
             if found is None:
                 found = self.pieces[piece] = self.merge(piece)

@@ -3,6 +3,7 @@ Arrow batches cut to a bounded size of text."""
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -63,6 +64,12 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
             yield batch.slice(start)
 
 
+def has_newer_characters(text: str) -> bool:
+    """Whether ``text`` holds a character that Python's Unicode tables lack.
+    Other libraries may take it for a letter or a digit, or not."""
+    return not text.isascii() and any(unicodedata.category(character) == "Cn" for character in set(text))
+
+
 class Remembered(dict):
     """Values that ``find`` gives for keys, each found out when first asked for.
 

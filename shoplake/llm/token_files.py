@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplake.llm.bpe import byte_symbols
-from shoplake.llm.common import COMMON_MARKS, LATIN_LETTERS, WHITE_SPACE, Remembered, read_corpus_table, text_slices
+from shoplake.llm.common import COMMON_MARKS, LATIN_LETTERS, WHITE_SPACE, Remembered, has_newer_characters, read_corpus_table, text_slices
 from shoplake.workspace import new_run_dir
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -203,10 +203,12 @@ class PieceEncoder:
     REMEMBERED = 500_000
 
     def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
-        self.tokenize = tokenizer.model.tokenize
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
+        self.tokenize = self.tokenizer.model.tokenize
         self.symbols = dict(enumerate(byte_symbols()))
-        self.special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
+        self.special = {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items()}
         self.find_special = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         self.pieces = Remembered(self.piece_ids, self.REMEMBERED)
 
@@ -216,8 +218,11 @@ class PieceEncoder:
 
     def plain_ids(self, text: str) -> bytes:
         self.pieces.trim()
-        split = self.PLAIN_SPLIT if self.PLAIN.fullmatch(text) else self.SPLIT
-        return b"".join(map(self.pieces.__getitem__, split.findall(text)))
+        if self.PLAIN.fullmatch(text):
+            return b"".join(map(self.pieces.__getitem__, self.PLAIN_SPLIT.findall(text)))
+        if has_newer_characters(text):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return b"".join(map(self.pieces.__getitem__, self.SPLIT.findall(text)))
 
     def encode(self, text: str) -> np.ndarray:
         parts, start = [], 0

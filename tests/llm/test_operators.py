@@ -3,6 +3,7 @@ Python versions.  All texts, names, numbers and addresses are made up."""
 
 from __future__ import annotations
 
+import json
 import os
 import random
 
@@ -216,6 +217,20 @@ def test_token_encoder_equals_the_library():
         assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_encoders_know_every_character():
+    """Letters, digits and marks of any Unicode version, between plain letters."""
+    characters = [chr(i) for i in range(0x80, 0x20000) if not 0xD800 <= i < 0xE000]
+    texts = [f"a{x}b{x}1" for x in characters]
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = bpe.WordBpe(json.load(file))
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        pieces = token_files.PieceEncoder(file.read())
+    for name, coder in (("word_bpe_49k.json", words), ("byte_bpe_50k.json", pieces)):
+        expected = Tokenizer.from_file(os.path.join(folder, name)).encode_batch(texts, add_special_tokens=False)
+        assert [x for x, text, found in zip(characters, texts, expected) if coder.encode(text).tolist() != found.ids] == []
+
+
 def test_packed_ids_round_trip(tmp_path):
     chance = np.random.default_rng(3)
     documents = [(i, chance.integers(0, 1 << 16, size, dtype=np.uint32)) for i, size in enumerate((0, 1, 300_000, 5))]
