@@ -55,6 +55,12 @@ class KeyedStateTable:
     def _stored_schema(self) -> T.StructType:
         return T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.LongType())])
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """The latest version of each key, dealt to tasks by ranges of the key.
+        Rows are moved once: a task's result falls in one partition, or in few
+        adjoining ones, and is written as it lies."""
+        return latest_versions(rows.select(*self.schema.fieldNames()).repartitionByRange(self.key), self.key)
+
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
@@ -68,10 +74,8 @@ class KeyedStateTable:
     def initialise(self, rows: DataFrame) -> None:
         """Replace the whole table with the latest version of each key in ``rows``."""
         discard_replacements(self.spark, self.path)
-        latest = latest_versions(rows.select(*self.schema.fieldNames()), self.key)
         (
-            latest.withColumn(BUCKET, self._bucket())
-            .hint("rebalance", BUCKET)
+            self._latest(rows).withColumn(BUCKET, self._bucket())
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy(BUCKET)
@@ -81,7 +85,7 @@ class KeyedStateTable:
     def merge(self, batch: DataFrame) -> None:
         """Upsert ``batch``: new keys are inserted, a stored key is replaced
         only by a strictly newer version, other rows stay."""
-        incoming = latest_versions(batch.select(*self.schema.fieldNames()), self.key)
+        incoming = batch.select(*self.schema.fieldNames())
         finish_replacements(self.spark, self.path, self._stored_schema(), [BUCKET])
         if not self.exists():
             if not incoming.isEmpty():
@@ -95,5 +99,5 @@ class KeyedStateTable:
             return
         stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
         current = stored.filter(F.col(BUCKET).isin(touched)).select(*self.schema.fieldNames())
-        merged = latest_versions(current.unionByName(incoming), self.key)
-        replace_partitions(merged.withColumn(BUCKET, self._bucket()), self.path, [BUCKET])
+        merged = self._latest(current.unionByName(incoming)).withColumn(BUCKET, self._bucket())
+        replace_partitions(merged, self.path, [BUCKET], arrange=lambda staged: staged)

@@ -188,6 +188,23 @@ def test_state_merge_reads_only_touched_ranges(spark, scratch_dir):
     assert len(got) == len(range(0, 10_000, 3)) + 1
 
 
+def test_state_merge_moves_each_row_once(spark, scratch_dir, monkeypatch):
+    from shoplake.sinks import state
+
+    t = dt.datetime(2026, 1, 1)
+    table = state.KeyedStateTable(spark, os.path.join(scratch_dir, "state"), ORDERS_SCHEMA, "order_id", "updated_at", 10)
+    table.initialise(orders(spark, [(i, 1, t, "pending", None, t) for i in range(30)]))
+    written = []
+
+    def keep_plan(rows, _path, by, arrange=None):
+        dealt = arrange(rows) if arrange else rows.hint("rebalance", *by)
+        written.append(dealt._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(state, "replace_partitions", keep_plan)
+    table.merge(orders(spark, [(3, 1, t, "completed", None, t + dt.timedelta(days=1))]))
+    assert [plan.count("Exchange") for plan in written] == [1]
+
+
 def test_daily_watermark_emits_every_closed_day(spark, odd):
     got = {r["day"]: (r["revenue"], r["orders"]) for r in jobs.streaming_daily_revenue_watermark(spark, odd).collect()}
     _, rows = duck_rows(
