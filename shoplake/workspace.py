@@ -64,8 +64,10 @@ def materialize(df):
 
 
 @contextmanager
-def evaluated_once(df: DataFrame) -> Iterator[DataFrame]:
+def evaluated_once(df: DataFrame, *by: str) -> Iterator[DataFrame]:
     """``df`` read back from a Parquet copy that exists as long as the block.
+    The copy is partitioned by its last columns ``by``: a filter on them reads
+    only the folders it needs.
 
     For jobs that first count and then write the same large rows: joins before
     this point run once, both steps see the same rows, and the lost work of an
@@ -73,7 +75,7 @@ def evaluated_once(df: DataFrame) -> Iterator[DataFrame]:
     spark = df.sparkSession
     folder = new_run_dir(spark, "copy")
     try:
-        df.write.parquet(folder)
+        df.write.partitionBy(*by).parquet(folder)
         yield spark.read.schema(df.schema).parquet(folder)
     finally:
         remove_own_folder(spark, folder)

@@ -134,6 +134,15 @@ def test_replay_of_scheduled_runs(spark, scratch_dir):
     assert got == [("dev", "2027/mo", 1), ("prod", "2026/mo", 1), ("prod", "2026/mo", 2), ("prod", "2027/mo", 1)]
 
 
+def test_stored_copy_is_read_by_partition(spark):
+    from shoplake.workspace import evaluated_once
+
+    with evaluated_once(spark.range(10).selectExpr("id", "CAST(id % 2 AS INT) AS part"), "part") as copy:
+        odd = copy.filter("part = 1")
+        assert "PartitionFilters: [isnotnull(part" in odd._jdf.queryExecution().executedPlan().toString()
+        assert sorted(row["id"] for row in odd.collect()) == [1, 3, 5, 7, 9]
+
+
 def test_command_line_dry_run(spark, scratch_dir, capsys, monkeypatch):
     import shoplake.__main__ as cli
     from shoplake.__main__ import main
