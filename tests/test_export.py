@@ -134,6 +134,23 @@ def test_replay_of_scheduled_runs(spark, scratch_dir):
     assert got == [("dev", "2027/mo", 1), ("prod", "2026/mo", 1), ("prod", "2026/mo", 2), ("prod", "2027/mo", 1)]
 
 
+def test_replayed_runs_read_only_their_months(spark, scratch_dir, monkeypatch):
+    tables = small_tables(spark, os.path.join(scratch_dir, "tables"))
+    at = dt.datetime(2026, 12, 31, 3, tzinfo=UTC)
+    runs = [(n, dt.date(2026, 12, 31), days, None, False, "prod", at) for n, days in enumerate((60, 30))]
+    spark.createDataFrame(runs, EXPORT_RUNS_SCHEMA).write.parquet(os.path.join(tables, "export_runs.parquet"))
+    plans = []
+    commit = export.commit_monthly_snapshots
+
+    def keep_plan(rows, *args, **more):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        commit(rows, *args, **more)
+
+    monkeypatch.setattr(export, "commit_monthly_snapshots", keep_plan)
+    export.replay_runs(spark, tables, os.path.join(scratch_dir, "lakes"))
+    assert [f"(_month#" in plan and f">= {2026 * 12 + month - 1})]" in plan for plan, month in zip(plans, (11, 12), strict=True)] == [True, True]
+
+
 def test_stored_copy_is_read_by_partition(spark):
     from shoplake.workspace import evaluated_once
 
